@@ -13,9 +13,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input arrives in fewer splits.
+
+    A source stored as one large row group is read by a single task, and
+    every step before the first shuffle would run there. When the scan
+    already has at least as many splits as there are cores (any input of
+    real size), the frame is returned unchanged and no shuffle is added.
+    """
+    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_parquet_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``; filters and projections push into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:

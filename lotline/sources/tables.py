@@ -67,3 +67,21 @@ def default_store(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> L
     """
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return LayerStore(spark, f"{warehouse}/lotline/{dataset_tag(data_dir)}", fmt)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage: later plans start from the stored files, so they
+    stay small to optimise, and a lost executor recomputes from the stored
+    table rather than from the raw input. Every call writes to a new folder
+    of its own; nothing existing is overwritten or removed.
+    """
+    import uuid
+
+    from lotline.session import checkpoint_root
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/lotline-tables/{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
