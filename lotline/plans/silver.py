@@ -89,25 +89,36 @@ def impute_consumption_values(parsed: DataFrame, fit: DataFrame | None = None) -
                                spec.MAKE_MODEL_KEYS, fit=fit)
 
 
-def impute_all(parsed: DataFrame, fit: DataFrame | None = None) -> DataFrame:
-    """Every silver imputation with one join.
+def silver_statistics(fit: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
+    """Imputation statistics fitted on parsed rows.
 
-    The (Make, Model) statistics (first engine and transmission, city and
-    highway medians) and the (Make, Model, Year) odometer medians are two
-    grouped aggregations; the two small results are joined to each other and
-    then attached to the rows once. Global medians are scalar subqueries.
-    ``fit`` supplies the rows statistics are taken from (default: the input).
+    Returns the (Make, Model, Year) km medians, the (Make, Model) first
+    engine and transmission and city and highway medians, and the global
+    medians as scalar-subquery columns.
     """
-    fit = parsed if fit is None else fit
     order = row_order(fit)
     by_model = fit.groupBy(*spec.MAKE_MODEL_KEYS).agg(
         *first_present_aggs(["engine", "transmission"], order),
         *median_aggs(["city", "highway"]),
     )
     by_year = fit.groupBy(*spec.ODOMETER_KEYS).agg(*median_aggs(["km"]))
-    stats = join_on_keys(by_year, by_model, spec.MAKE_MODEL_KEYS)
-    g = global_medians(fit, ["km", "city", "highway"])
-    out = join_on_keys(parsed, stats, spec.ODOMETER_KEYS)
+    return by_year, by_model, global_medians(fit, ["km", "city", "highway"])
+
+
+def apply_silver_statistics(parsed: DataFrame, by_year: DataFrame, by_model: DataFrame, g: dict,
+                            fitted_on_input: bool = False) -> DataFrame:
+    """Fill km, engine, transmission, city and highway; add seat and door values.
+
+    When the statistics were fitted on these very rows, every row's
+    (Make, Model, Year) group exists, so the two small statistics tables are
+    joined to each other first and the rows need a single join. Other rows
+    (scoring requests) get two joins, since their year may be unseen.
+    """
+    if fitted_on_input:
+        stats = join_on_keys(by_year, by_model, spec.MAKE_MODEL_KEYS)
+        out = join_on_keys(parsed, stats, spec.ODOMETER_KEYS)
+    else:
+        out = join_on_keys(join_on_keys(parsed, by_year, spec.ODOMETER_KEYS), by_model, spec.MAKE_MODEL_KEYS)
     out = out.withColumns({
         "km_imputed": F.coalesce(F.col("km").cast("double"), F.col("__group_median_km"), g["km"]),
         "was_imputed": F.col("km").isNull(),
@@ -121,6 +132,12 @@ def impute_all(parsed: DataFrame, fit: DataFrame | None = None) -> DataFrame:
     return impute_seats_and_doors(out)
 
 
+def impute_all(parsed: DataFrame, fit: DataFrame | None = None) -> DataFrame:
+    """Every silver imputation; ``fit`` supplies the statistics' rows (default: the input itself)."""
+    by_year, by_model, g = silver_statistics(parsed if fit is None else fit)
+    return apply_silver_statistics(parsed, by_year, by_model, g, fitted_on_input=fit is None)
+
+
 # ---------------------------------------------------------------- filtering and dedup
 
 def deduplicate(df: DataFrame, extra_aggs=()) -> DataFrame:
