@@ -72,7 +72,10 @@ def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         both = _valid(x) & _valid(y)
         xv = F.when(both, F.col(x).cast("double"))
         yv = F.when(both, F.col(y).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(xv, yv).alias(f"r{i}"),
+        # covariance over the product of deviations, with try_divide: ANSI-mode ``corr``
+        # raises on a constant side instead of returning NULL.
+        r = F.try_divide(F.covar_pop(xv, yv), F.sqrt(F.var_pop(xv) * F.var_pop(yv)))
+        aggs += [F.count_if(both).alias(f"n{i}"), r.alias(f"r{i}"),
                  (F.max(xv) > F.min(xv)).alias(f"vx{i}"), (F.max(yv) > F.min(yv)).alias(f"vy{i}")]
     one = df.agg(*aggs)
     rows = F.explode(F.array(*[
