@@ -39,7 +39,7 @@ def test_bronze_keeps_rows_and_adds_lineage(spark, odd_dir, store):
     assert bronze.count() == raw.count() == bronze.select("record_id").distinct().count()
     assert bronze.select(*raw.columns).exceptAll(raw).count() == 0
     assert bronze.select("ingestion_timestamp").distinct().count() == 1
-    assert store.read(BRONZE_PROFILE_TABLE).count() == len(raw.columns)
+    assert store.read(BRONZE_PROFILE_TABLE).count() == len(raw.columns) - 1  # source_file is lineage
 
 
 def test_gold_build_matches_sql_and_writes_splits(spark, sf_small, store):
