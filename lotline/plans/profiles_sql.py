@@ -37,3 +37,20 @@ WITH d AS (
 )
 SELECT lag_days, count(*) AS rows, round(100.0 * count(*) / (SELECT count(*) FROM d), 2) AS share
 FROM d GROUP BY lag_days"""
+
+LISTING_PRICE_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT listing_id, source_file, Price,
+         row_number() OVER (PARTITION BY listing_id ORDER BY {ROW_ORDER_SQL}) AS rn_first,
+         row_number() OVER (PARTITION BY listing_id ORDER BY {ROW_ORDER_SQL.replace('ASC NULLS FIRST', 'DESC NULLS LAST')})
+           AS rn_last
+  FROM vehicle_listings
+)
+SELECT listing_id, count(*) AS appearances, count(DISTINCT source_file) AS files,
+       max(source_file) FILTER (WHERE rn_first = 1) AS first_file,
+       max(source_file) FILTER (WHERE rn_last = 1) AS last_file,
+       max(Price) FILTER (WHERE rn_first = 1) AS first_price,
+       max(Price) FILTER (WHERE rn_last = 1) AS last_price,
+       min(Price) AS min_price, max(Price) AS max_price,
+       max(Price) FILTER (WHERE rn_first = 1) - max(Price) FILTER (WHERE rn_last = 1) AS price_drop
+FROM r GROUP BY listing_id HAVING count(DISTINCT source_file) >= 2"""
