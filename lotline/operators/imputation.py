@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.joins import join_on_keys
+from lotline.operators.joins import attach_small
 
 
 def global_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
@@ -65,7 +65,7 @@ def impute_group_median(df: DataFrame, columns: Mapping[str, str], keys: Sequenc
     fit = df if fit is None else fit
     stat_names = {c: f"__group_median_{c}" for c in columns}
     stats = fit.groupBy(*keys).agg(*median_aggs(list(columns)))
-    out = join_on_keys(df, stats, keys)
+    out = attach_small(df, stats, keys, "group_medians")
     fallback = global_medians(fit, list(columns)) if global_fallback else {}
     exprs = {}
     for c, target in columns.items():
@@ -93,7 +93,7 @@ def impute_group_first(df: DataFrame, columns: Mapping[str, str], keys: Sequence
     fit = df if fit is None else fit
     prefix = "__group_first_"
     stats = fit.groupBy(*keys).agg(*first_present_aggs(list(columns), order_by, prefix))
-    out = join_on_keys(df, stats, keys)
+    out = attach_small(df, stats, keys, "group_first_values")
     exprs = {target: present_or(F.col(c), F.col(prefix + c), missing_if_empty)
              for c, target in columns.items()}
     return out.withColumns(exprs).drop(*[prefix + c for c in columns])

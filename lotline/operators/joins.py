@@ -28,3 +28,24 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
         cond = [F.col(k) == F.col(_PREFIX + k) for k in keys]
     out = left.join(renamed, cond, how)
     return out.drop(*[_PREFIX + k for k in keys])
+
+
+# Largest statistics table broadcast to every task: one row per group, a few
+# columns each, so this stays well under typical broadcast memory.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def attach_small(left: DataFrame, stats: DataFrame, keys: Sequence[str], name: str,
+                 how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a per-group statistics table to rows, broadcasting it only when its size is checked.
+
+    The statistics are stored once (a lineage cut), counted, and broadcast
+    when they hold at most ``max_broadcast_rows`` rows, so the large side is
+    never shuffled for the join. Beyond the bound the same join runs as a
+    shuffle join, where adaptive execution splits skewed key partitions.
+    """
+    from lotline.sources.tables import materialize
+
+    stored = materialize(stats, name)
+    small = stored.count() <= max_broadcast_rows
+    return join_on_keys(left, F.broadcast(stored) if small else stored, keys, how)

@@ -32,7 +32,7 @@ from lotline.operators.imputation import (
     median_aggs,
     present_or,
 )
-from lotline.operators.joins import join_on_keys
+from lotline.operators.joins import attach_small, join_on_keys
 from lotline.operators.profiling import stage_audit
 from lotline.plans import spec
 from lotline.sources.listings import read_listings
@@ -90,19 +90,32 @@ def impute_consumption_values(parsed: DataFrame, fit: DataFrame | None = None) -
 
 
 def silver_statistics(fit: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
-    """Imputation statistics fitted on parsed rows.
-
-    Returns the (Make, Model, Year) km medians, the (Make, Model) first
-    engine and transmission and city and highway medians, and the global
-    medians as scalar-subquery columns.
+    """Imputation statistics fitted on parsed rows, in one pass over them.
+
+    A single grouping-sets aggregation computes the (Make, Model, Year) km
+    medians, the (Make, Model) first engine and transmission and city and
+    highway medians, and the global medians; ``grouping_id`` tells a
+    rolled-up key from a NULL key. The result (one row per group) is stored
+    once; the global medians become scalar subqueries over its single
+    top-level row.
     """
+    from lotline.sources.tables import materialize
+
     order = row_order(fit)
-    by_model = fit.groupBy(*spec.MAKE_MODEL_KEYS).agg(
+    keys = spec.ODOMETER_KEYS
+    levels = fit.groupingSets([keys, spec.MAKE_MODEL_KEYS, []], *keys).agg(
+        F.grouping_id().alias("__level"),
+        *median_aggs(["km", "city", "highway"]),
         *first_present_aggs(["engine", "transmission"], order),
-        *median_aggs(["city", "highway"]),
     )
-    by_year = fit.groupBy(*spec.ODOMETER_KEYS).agg(*median_aggs(["km"]))
-    return by_year, by_model, global_medians(fit, ["km", "city", "highway"])
+    stats = materialize(levels, "silver_statistics")
+    by_year = stats.filter(F.col("__level") == 0).select(*keys, "__group_median_km")
+    by_model = stats.filter(F.col("__level") == 1).select(
+        *spec.MAKE_MODEL_KEYS, "__group_first_engine", "__group_first_transmission",
+        "__group_median_city", "__group_median_highway")
+    top = stats.filter(F.col("__level") == 7)
+    medians = {c: top.select(F.col(f"__group_median_{c}")).scalar() for c in ("km", "city", "highway")}
+    return by_year, by_model, medians
 
 
 def apply_silver_statistics(parsed: DataFrame, by_year: DataFrame, by_model: DataFrame, g: dict,
@@ -110,15 +123,17 @@ def apply_silver_statistics(parsed: DataFrame, by_year: DataFrame, by_model: Dat
     """Fill km, engine, transmission, city and highway; add seat and door values.
 
     When the statistics were fitted on these very rows, every row's
-    (Make, Model, Year) group exists, so the two small statistics tables are
+    (Make, Model, Year) group exists, so the two statistics tables are
     joined to each other first and the rows need a single join. Other rows
-    (scoring requests) get two joins, since their year may be unseen.
+    (scoring requests) get two joins, since their year may be unseen. Each
+    statistics table is broadcast after a size check (see ``attach_small``).
     """
     if fitted_on_input:
         stats = join_on_keys(by_year, by_model, spec.MAKE_MODEL_KEYS)
-        out = join_on_keys(parsed, stats, spec.ODOMETER_KEYS)
+        out = attach_small(parsed, stats, spec.ODOMETER_KEYS, "silver_group_statistics")
     else:
-        out = join_on_keys(join_on_keys(parsed, by_year, spec.ODOMETER_KEYS), by_model, spec.MAKE_MODEL_KEYS)
+        out = attach_small(parsed, by_year, spec.ODOMETER_KEYS, "km_statistics")
+        out = attach_small(out, by_model, spec.MAKE_MODEL_KEYS, "model_statistics")
     out = out.withColumns({
         "km_imputed": F.coalesce(F.col("km").cast("double"), F.col("__group_median_km"), g["km"]),
         "was_imputed": F.col("km").isNull(),
