@@ -41,3 +41,13 @@ def add_lineage(df: DataFrame, ingested_at: _dt.datetime, source_file: str | Non
 def columns_first(df: DataFrame, first: Sequence[str]) -> DataFrame:
     """Move ``first`` to the front, in that order; the rest keep their order."""
     return df.select(*first, *[c for c in df.columns if c not in first])
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns with ``try_cast``: text that does not fit the type becomes NULL, never an error."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def coerce_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast columns to double in one projection; blank or unparseable values become NULL."""
+    return cast_columns(df, {c: "double" for c in columns})

@@ -16,10 +16,11 @@ def frequency_encode(df: DataFrame, freq: DataFrame, key: str, out_col: str = "f
     """Attach the fitted frequency of each row's key; unseen and NULL keys get ``default``.
 
     A plain equi-join: a NULL key matches nothing and takes the default. The
-    frequency table has one row per distinct key; Spark broadcasts it when
-    its measured size allows and shuffles otherwise.
+    frequency table (one row per distinct key) is stored and broadcast when
+    its row count is within the broadcast bound.
     """
-    renamed = freq.select(F.col(key).alias("__freq_key"), F.col(out_col).alias("__freq"))
-    out = df.join(renamed, df[key] == renamed["__freq_key"], "left")
-    return out.withColumn(out_col, F.coalesce(F.col("__freq"), F.lit(default)).cast("bigint")) \
-        .drop("__freq_key", "__freq")
+    from lotline.operators.joins import attach_small
+
+    renamed = freq.select(F.col(key), F.col(out_col).alias("__freq"))
+    out = attach_small(df, renamed, [key], "frequencies", null_safe=False)
+    return out.withColumn(out_col, F.coalesce(F.col("__freq"), F.lit(default)).cast("bigint")).drop("__freq")

@@ -48,3 +48,8 @@ def range_rejects(df: DataFrame, rules: Sequence[RangeRule], reason_col: str = "
 def require_any(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows where every one of ``columns`` is NULL."""
     return df.filter(F.coalesce(*[F.col(c) for c in columns]).isNotNull())
+
+
+def require_target(df: DataFrame, target: str) -> DataFrame:
+    """Drop rows with no target value."""
+    return df.filter(F.col(target).isNotNull())

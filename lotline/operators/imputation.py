@@ -80,7 +80,7 @@ def impute_group_median(df: DataFrame, columns: Mapping[str, str], keys: Sequenc
 
 def impute_group_first(df: DataFrame, columns: Mapping[str, str], keys: Sequence[str],
                        order_by: Sequence[str], *, fit: DataFrame | None = None,
-                       missing_if_empty: bool = True) -> DataFrame:
+                       missing_if_empty: bool = True, strategy: str = "first") -> DataFrame:
     """Fill missing values with the group's first present value in row order.
 
     A value is missing when NULL (or, with ``missing_if_empty``, the empty
@@ -89,10 +89,19 @@ def impute_group_first(df: DataFrame, columns: Mapping[str, str], keys: Sequence
     empty string. There is no fallback beyond the group. The first row is
     found with ``min`` over a struct, which Spark pre-aggregates per
     partition, instead of an ordered window over the whole group.
+
+    With ``strategy="mode"`` the fill is instead the group's most frequent
+    present value, ties going to the lowest value.
     """
     fit = df if fit is None else fit
     prefix = "__group_first_"
-    stats = fit.groupBy(*keys).agg(*first_present_aggs(list(columns), order_by, prefix))
+    if strategy == "mode":
+        aggs = [F.mode(F.col(c), deterministic=True).alias(prefix + c) for c in columns]
+    elif strategy == "first":
+        aggs = first_present_aggs(list(columns), order_by, prefix)
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    stats = fit.groupBy(*keys).agg(*aggs)
     out = attach_small(df, stats, keys, "group_first_values")
     exprs = {target: present_or(F.col(c), F.col(prefix + c), missing_if_empty)
              for c, target in columns.items()}

@@ -36,7 +36,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def attach_small(left: DataFrame, stats: DataFrame, keys: Sequence[str], name: str,
-                 how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                 null_safe: bool = True) -> DataFrame:
     """Join a per-group statistics table to rows, broadcasting it only when its size is checked.
 
     The statistics are stored once (a lineage cut), counted, and broadcast
@@ -48,4 +49,4 @@ def attach_small(left: DataFrame, stats: DataFrame, keys: Sequence[str], name: s
 
     stored = materialize(stats, name)
     small = stored.count() <= max_broadcast_rows
-    return join_on_keys(left, F.broadcast(stored) if small else stored, keys, how)
+    return join_on_keys(left, F.broadcast(stored) if small else stored, keys, how, null_safe)

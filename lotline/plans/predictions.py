@@ -20,7 +20,7 @@ from lotline.operators.diagnostics import (
     regression_metrics as _regression_metrics,
     residuals_with_identity_line,
 )
-from lotline.operators.joins import join_on_keys
+from lotline.operators.joins import attach_small
 from lotline.operators.ranking import rank_by
 from lotline.operators.statistics import equal_width_histograms
 from lotline.plans.gold import gold_of
@@ -33,13 +33,13 @@ def group_mean_predictor(train: DataFrame, rows: DataFrame, keys: list[str], fal
     """Predict the mean training target of the row's group, else ``fallback``.
 
     ``fallback`` defaults to the mean training target (a scalar subquery).
-    The per-group means are one row per group; the join lets Spark broadcast
-    them when small and shuffle otherwise.
+    The per-group means (one row per group) are stored and broadcast after a
+    size check, else joined with a shuffle join.
     """
     means = train.groupBy(*keys).agg(F.avg(target).alias("__group_mean"))
     if fallback is None:
         fallback = train.select(F.avg(target)).scalar()
-    joined = join_on_keys(rows, means, keys)
+    joined = attach_small(rows, means, keys, "group_means")
     return joined.withColumn(out, F.coalesce(F.col("__group_mean"), fallback)).drop("__group_mean")
 
 

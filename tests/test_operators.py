@@ -134,3 +134,24 @@ def test_split_and_folds_ignore_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     share = a.filter(F.col("split") == "train").count() / 5000
     assert 0.77 < share < 0.83
+
+
+def test_mode_strategy_prefers_frequent_then_lowest(spark):
+    df = spark.createDataFrame([(1, "g", "A"), (2, "g", "B"), (3, "g", "B"), (4, "g", None),
+                                (5, "h", "Y"), (6, "h", "X"), (7, "h", None)], "id int, g string, v string")
+    out = impute_group_first(df, {"v": "f"}, ["g"], ["id"], strategy="mode")
+    got = {r.id: r.f for r in out.collect()}
+    assert got[4] == "B" and got[7] == "X"
+
+
+def test_casts_and_split_helpers(spark):
+    from lotline.operators.columns import cast_columns, coerce_double
+    from lotline.operators.filtering import require_target
+    from lotline.operators.sampling import union_splits
+
+    df = spark.createDataFrame([("1", "x", 3.0), ("", "2.5", None)], "a string, b string, y double")
+    assert [tuple(r) for r in cast_columns(df, {"a": "int"}).select("a").collect()] == [(1,), (None,)]
+    assert [r.b for r in coerce_double(df, ["b"]).collect()] == [None, 2.5]
+    assert require_target(df, "y").count() == 1
+    both = union_splits(df, df)
+    assert both.count() == 4 and sorted(r.split for r in both.collect()) == ["test", "test", "train", "train"]
