@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.models.features import FeatureEncoding, FeatureSpec, fit_encoding
+from lotline.sources.listings import spread
 
 SEED = 42
 
@@ -75,7 +76,7 @@ def fit_price_model(name: str, estimator, train: DataFrame, feature_spec: Featur
     """Fit the encoding and the estimator on ``train``; time the whole fit."""
     start = time.perf_counter()
     enc = fit_encoding(train, feature_spec, drop_first)
-    data = _prepared(train, enc, feature_spec.target).cache()
+    data = spread(_prepared(train, enc, feature_spec.target)).cache()
     try:
         model = estimator.fit(data)
     finally:

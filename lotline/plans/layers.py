@@ -13,7 +13,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.sources.listings import LISTINGS_TABLE, read_listings, table_path
+from lotline.sources.listings import LISTINGS_TABLE, read_listings, spread, table_path
 from lotline.sources.tables import materialize
 
 _lock = threading.Lock()
@@ -38,14 +38,14 @@ def _layer(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     with _lock:
         path = _stored.get(key) if sig is not None else None
     if path is not None:
-        return spark.read.parquet(path)
+        return spread(spark.read.parquet(path))
     df = materialize(build(), name)
     if sig is not None:
         with _lock:
             _stored[key] = df.inputFiles()[0].rsplit("/", 1)[0] if df.inputFiles() else None
             if _stored[key] is None:
                 del _stored[key]
-    return df
+    return spread(df)
 
 
 def silver_table(spark: SparkSession, data_dir: str) -> DataFrame:

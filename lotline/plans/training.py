@@ -10,6 +10,7 @@ refresh reuse one search instead of repeating it.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from lotline.models.regressors import (
     fit_linear,
     fit_random_forest as _fit_random_forest,
 )
-from lotline.models.tuning import SearchResult, tune_boosting, tune_forest
+from lotline.models.tuning import BOOSTING_GRID, FOREST_GRID, SearchResult, tune_boosting, tune_forest
 from lotline.operators.diagnostics import prediction_summary, regression_metric_aggs
 from lotline.operators.sampling import hash_fold
 from lotline.plans.gold import gold_of
@@ -33,6 +34,7 @@ COMPARISON_TABLE = "model_comparison"
 PREDICTIONS_TABLE = "vehicle_price_predictions"
 _ID = ["listing_id", "source_file"]
 
+_log = logging.getLogger(__name__)
 _lock = threading.Lock()
 _searches: dict[tuple, SearchResult] = {}
 
@@ -46,14 +48,17 @@ def with_folds(train: DataFrame, k: int = 3) -> DataFrame:
     return train.withColumn("fold", hash_fold("listing_id", k))
 
 
-def search_on(spark: SparkSession, data_dir: str, kind: str, train: DataFrame | None = None) -> SearchResult:
+def search_on(spark: SparkSession, data_dir: str, kind: str, train: DataFrame | None = None,
+              grid: dict | None = None) -> SearchResult:
     """The grid search of ``kind`` ('forest' or 'boosting') over a dataset's training rows.
 
     ``train`` defaults to the gold training split; a stored copy of the same
-    rows may be passed instead. One search per session and input is kept.
+    rows may be passed instead. ``grid`` defaults to the full grid of the
+    kind. One search per session, input and grid is kept.
     """
+    grid = grid or (FOREST_GRID if kind == "forest" else BOOSTING_GRID)
     sig = _input_signature(data_dir)
-    key = (spark.sparkContext.applicationId, kind, sig)
+    key = (spark.sparkContext.applicationId, kind, sig, tuple((k, tuple(v)) for k, v in grid.items()))
     with _lock:
         hit = _searches.get(key) if sig is not None else None
     if hit is not None:
@@ -61,17 +66,13 @@ def search_on(spark: SparkSession, data_dir: str, kind: str, train: DataFrame |
     if train is None:
         train, _ = _train_test(spark, data_dir)
     train = with_folds(train)
-    result = tune_forest(train) if kind == "forest" else tune_boosting(train)
+    result = tune_forest(train, grid=grid) if kind == "forest" else tune_boosting(train, grid=grid)
     if sig is not None:
         with _lock:
             _searches[key] = result
     return result
 
 
-def _search(spark: SparkSession, data_dir: str, kind: str) -> SearchResult:
-    return search_on(spark, data_dir, kind)
-
-
 # ---------------------------------------------------------------- jobs
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,16 +105,18 @@ def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(_fit_gradient_boosting(train, 50, 7, 0.2), test)
 
 
-def tune_random_forest(spark: SparkSession, data_dir: str, store: LayerStore | None = None) -> DataFrame:
+def tune_random_forest(spark: SparkSession, data_dir: str, store: LayerStore | None = None,
+                       grid: dict | None = None) -> DataFrame:
     """Three-fold grid search of forest settings; the best is refitted and kept as a model."""
-    result = _search(spark, data_dir, "forest")
+    result = search_on(spark, data_dir, "forest", grid=grid)
     save_model(result.best_model, store or default_store(spark, data_dir), "tuned_random_forest")
     return result.scores
 
 
-def tune_gradient_boosting(spark: SparkSession, data_dir: str, store: LayerStore | None = None) -> DataFrame:
+def tune_gradient_boosting(spark: SparkSession, data_dir: str, store: LayerStore | None = None,
+                           grid: dict | None = None) -> DataFrame:
     """Three-fold grid search of boosting settings; the best is refitted and kept as a model."""
-    result = _search(spark, data_dir, "boosting")
+    result = search_on(spark, data_dir, "boosting", grid=grid)
     save_model(result.best_model, store or default_store(spark, data_dir), "tuned_gradient_boosting")
     return result.scores
 
@@ -155,25 +158,35 @@ def compare_models(models: list[PriceModel], test: DataFrame, seconds: dict[str,
     return rank_by(long, [F.col("RMSE").asc_nulls_last(), F.col("Model").asc()], "Rank")
 
 
-def comparison_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_of(spark: SparkSession, data_dir: str, forest_grid: dict | None = None,
+                  boosting_grid: dict | None = None) -> DataFrame:
     train, test = _train_test(spark, data_dir)
     linear = fit_linear(train)
-    forest = _search(spark, data_dir, "forest")
-    boost = _search(spark, data_dir, "boosting")
+    forest = search_on(spark, data_dir, "forest", grid=forest_grid)
+    boost = search_on(spark, data_dir, "boosting", grid=boosting_grid)
     seconds = {linear.name: linear.training_seconds, forest.best_model.name: forest.seconds,
                boost.best_model.name: boost.seconds}
     return compare_models([linear, forest.best_model, boost.best_model], test, seconds)
 
 
-def train_and_compare(spark: SparkSession, data_dir: str, store: LayerStore | None = None) -> DataFrame:
-    """Linear, tuned forest and tuned boosting compared on test rows; the table is replaced."""
+def train_and_compare(spark: SparkSession, data_dir: str, store: LayerStore | None = None,
+                      forest_grid: dict | None = None, boosting_grid: dict | None = None) -> DataFrame:
+    """Linear, tuned forest and tuned boosting compared on test rows; the table is replaced.
+
+    The best model (lowest test RMSE, ties by name) is logged as the pick.
+    """
     store = store or default_store(spark, data_dir)
-    return store.write(comparison_of(spark, data_dir), COMPARISON_TABLE)
+    out = store.write(comparison_of(spark, data_dir, forest_grid, boosting_grid), COMPARISON_TABLE)
+    best = out.orderBy(F.col("RMSE").asc_nulls_last(), F.col("Model").asc()).select("Model", "RMSE").first()
+    if best is not None:
+        _log.info("best model: %s (test RMSE %.2f)", best["Model"], best["RMSE"])
+    return out
 
 
-def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model(spark: SparkSession, data_dir: str, forest_grid: dict | None = None,
+               boosting_grid: dict | None = None) -> DataFrame:
     """The model with the lowest test RMSE (ties by name)."""
-    comparison = comparison_of(spark, data_dir)
+    comparison = comparison_of(spark, data_dir, forest_grid, boosting_grid)
     return comparison.orderBy(F.col("RMSE").asc_nulls_last(), F.col("Model").asc()).limit(1) \
         .select("Model", "RMSE", "MAE", "R2")
 

@@ -98,3 +98,20 @@ def test_make_stats_stream_equals_batch_aggregate(spark, odd_dir):
     got = read_latest_batch(spark, f"{work}/stats")
     want = make_price_stats(raw)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_refresh_writes_every_table_in_order(spark, sf_small):
+    from lotline.plans.refresh import refresh_all_layers
+
+    store = LayerStore(spark, os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"refresh-{uuid.uuid4().hex}"))
+    small_forest = {"num_trees": [5], "max_depth": [3], "min_leaf": [5]}
+    small_boost = {"num_trees": [3, 5], "max_depth": [2], "learning_rate": [0.2]}
+    got = {r.table_name: r.row_count for r in
+           refresh_all_layers(spark, sf_small, store, small_forest, small_boost).collect()}
+    assert list(got) == ["bronze_vehicles", "silver_vehicles", "gold_vehicles", "gold_vehicles_train",
+                         "gold_vehicles_test", "model_comparison", "vehicle_price_predictions"]
+    assert got["bronze_vehicles"] >= got["silver_vehicles"] >= got["gold_vehicles"]
+    assert got["gold_vehicles_train"] + got["gold_vehicles_test"] == got["gold_vehicles"]
+    assert got["model_comparison"] == 3 and got["vehicle_price_predictions"] == got["gold_vehicles_test"]
+    comparison = store.read("model_comparison").orderBy("Rank").collect()
+    assert [r.Rank for r in comparison] == [1, 2, 3] and all(r.Training_Time_s > 0 for r in comparison)
