@@ -48,11 +48,23 @@ def _layer(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     return spread(df)
 
 
+def dedup_groups_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range-filtered, deduplicated rows with the count of input rows behind each, stored once."""
+    from lotline.plans.silver import dedup_groups
+
+    return _layer(spark, data_dir, "dedup_groups", lambda: dedup_groups(read_listings(spark, data_dir)))
+
+
 def silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows of ``data_dir``'s listings, stored once."""
-    from lotline.plans.silver import silver_from
+    """The silver rows of ``data_dir``'s listings, stored once (projected from the stored dedup groups)."""
+    from lotline.operators.filtering import require_any
+    from lotline.plans.silver import project_silver, processing_time
+
+    def build():
+        groups = dedup_groups_table(spark, data_dir)
+        return project_silver(require_any(groups, ["city_imputed", "highway_imputed"]), processing_time())
 
-    return _layer(spark, data_dir, "silver", lambda: silver_from(read_listings(spark, data_dir)))
+    return _layer(spark, data_dir, "silver", build)
 
 
 def gold_table(spark: SparkSession, data_dir: str) -> DataFrame:

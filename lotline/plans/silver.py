@@ -193,11 +193,15 @@ def project_silver(df: DataFrame, processed_at: _dt.datetime) -> DataFrame:
     )
 
 
+def processing_time() -> _dt.datetime:
+    """The job time stamped on a layer's rows."""
+    return _dt.datetime.now(_dt.timezone.utc)
+
+
 def silver_from(listings: DataFrame, as_of_year: int = spec.AS_OF_YEAR,
                 processed_at: _dt.datetime | None = None) -> DataFrame:
-    """The silver table as a lazy plan over bronze (or raw listing) rows."""
-    processed_at = processed_at or _dt.datetime.now(_dt.timezone.utc)
-    return project_silver(clean(listings, as_of_year), processed_at)
+    """The silver table as a plan over bronze (or raw listing) rows."""
+    return project_silver(clean(listings, as_of_year), processed_at or processing_time())
 
 
 def dedup_groups(listings: DataFrame, as_of_year: int = spec.AS_OF_YEAR) -> DataFrame:
@@ -299,7 +303,10 @@ def _dedup_input(spark: SparkSession, data_dir: str, as_of_year: int) -> DataFra
 
 def deduplicate_listings(spark: SparkSession, data_dir: str, as_of_year: int = spec.AS_OF_YEAR) -> DataFrame:
     """One listing per vehicle identity after the range filter; the first in row order survives."""
-    df = deduplicate(_dedup_input(spark, data_dir, as_of_year))
+    from lotline.plans.layers import dedup_groups_table
+
+    df = dedup_groups_table(spark, data_dir) if as_of_year == spec.AS_OF_YEAR \
+        else deduplicate(_dedup_input(spark, data_dir, as_of_year))
     return df.select(*_ID, "listed_at", *spec.DEDUP_KEYS)
 
 
@@ -314,8 +321,12 @@ def duplicate_groups(spark: SparkSession, data_dir: str, as_of_year: int = spec.
 
 def cleaning_audit(spark: SparkSession, data_dir: str, as_of_year: int = spec.AS_OF_YEAR) -> DataFrame:
     """Rows entering and leaving each row-removing step of the silver build."""
+    from lotline.plans.layers import dedup_groups_table
+
     listings = read_listings(spark, data_dir)
-    return stage_audit(counts_from_groups(listings, dedup_groups(listings, as_of_year)), AUDIT_STAGES)
+    groups = dedup_groups_table(spark, data_dir) if as_of_year == spec.AS_OF_YEAR \
+        else dedup_groups(listings, as_of_year)
+    return stage_audit(counts_from_groups(listings, groups), AUDIT_STAGES)
 
 
 def build_silver(spark: SparkSession, data_dir: str, as_of_year: int = spec.AS_OF_YEAR,

@@ -217,9 +217,11 @@ PREDICTION_KEEP = ["record_id", "Make", "Model", "Year", "Kilometres", "Price"]
 
 def score_and_evaluate(spark: SparkSession, data_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Fit the scoring forest, write test predictions, and evaluate the stored predictions."""
+    from lotline.plans.scoring import scoring_model
+
     store = store or default_store(spark, data_dir)
-    train, test = _train_test(spark, data_dir)
-    model = fit_scoring_model(train)
+    _, test = _train_test(spark, data_dir)
+    model = scoring_model(spark, data_dir)
     stored = store.write(batch_predict(model, test, PREDICTION_KEEP), PREDICTIONS_TABLE)
     expected = test.agg(F.count(F.lit(1))).first()[0]
     store.verify(PREDICTIONS_TABLE, expected)

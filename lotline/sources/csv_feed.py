@@ -37,7 +37,8 @@ LISTING_CSV_HEADER = [
 LISTING_CSV_TYPES = {"Listing_Id": "bigint", "Year": "int", "Passengers": "double", "Price": "double"}
 
 # Commas that sit outside double quotes: an even number of quotes follows them.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Possessive quantifiers keep each look-ahead linear (no backtracking).
+_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -76,21 +77,27 @@ def _typed(text: Column, dtype: str) -> Column:
 
 
 def classify_csv_lines(lines: DataFrame, header: Sequence[str] = LISTING_CSV_HEADER) -> DataFrame:
-    """Add ``kind`` ('header', 'blank', 'data' or 'rejected'), ``reason`` and the parsed ``fields``."""
+    """Add ``kind`` ('header', 'blank', 'data' or 'rejected'), ``reason`` and the raw ``fields``.
+
+    ``fields`` are the line's fields split on commas outside quotes, still
+    quoted; ``field_value`` unquotes one.
+    """
     n = len(header)
     text = _content(F.col("line"), F.col("line_no"))
     df = lines.withColumn("__text", text)
     quotes = F.length("__text") - F.length(F.replace(F.col("__text"), F.lit('"'), F.lit("")))
-    df = df.withColumns({
-        "__unclosed": (quotes % 2) == 1,
-        "fields": F.transform(F.split(F.col("__text"), _SPLIT_OUTSIDE_QUOTES, -1), _unquote),
-    })
+    # The split goes through a one-element generator so it is evaluated once
+    # per line; as a plain projection the optimizer would inline it into every
+    # one of the field extractions that follow.
+    df = df.select("*", F.explode(F.array(F.split(F.col("__text"), _SPLIT_OUTSIDE_QUOTES, -1))).alias("fields"))
+    df = df.withColumn("__unclosed", (quotes % 2) == 1)
     header_arr = F.array(*[F.lit(h) for h in header])
-    is_header = (F.col("line_no") == 1) | (~F.col("__unclosed") & (F.size("fields") == n)
-                                           & (F.transform("fields", lambda f: F.trim(f)) == header_arr))
+    well_formed = ~F.col("__unclosed") & (F.size("fields") == n)
+    is_header = (F.col("line_no") == 1) | (well_formed & (
+        F.transform("fields", lambda f: F.trim(_unquote(f))) == header_arr))
     kind = (F.when(is_header, F.lit("header"))
             .when(F.col("__text") == "", F.lit("blank"))
-            .when(~F.col("__unclosed") & (F.size("fields") == n), F.lit("data"))
+            .when(well_formed, F.lit("data"))
             .otherwise(F.lit("rejected")))
     reason = (F.when(F.col("__unclosed"), F.lit("unclosed_quote"))
               .otherwise(F.concat(F.lit("field_count_"), F.size("fields").cast("string"))))
@@ -98,16 +105,19 @@ def classify_csv_lines(lines: DataFrame, header: Sequence[str] = LISTING_CSV_HEA
     return df.withColumn("reason", F.when(F.col("kind") == "rejected", reason)).drop("__text", "__unclosed")
 
 
+def field_value(fields: Column, i: int) -> Column:
+    """Field ``i`` unquoted; an empty field is NULL."""
+    return F.nullif(_unquote(F.get(fields, F.lit(i))), F.lit(""))
+
+
 def parse_csv_lines(lines: DataFrame, header: Sequence[str] = LISTING_CSV_HEADER,
                     types: dict[str, str] | None = None) -> DataFrame:
     """Typed rows from data lines: ``source_file``, ``line_no`` and one column per header name."""
     types = LISTING_CSV_TYPES if types is None else types
     names = [normalized_name(h) for h in header]
     data = classify_csv_lines(lines, header).filter(F.col("kind") == "data")
-    cols = []
-    for i, name in enumerate(names):
-        text = F.nullif(F.col("fields")[i], F.lit(""))
-        cols.append(_typed(text, types.get(name, "string")).alias(name))
+    cols = [_typed(field_value(F.col("fields"), i), types.get(name, "string")).alias(name)
+            for i, name in enumerate(names)]
     return data.select(F.col("file_name").alias("source_file"), F.col("line_no").cast("bigint"), *cols)
 
 
