@@ -48,11 +48,32 @@ def _layer(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     return spread(df)
 
 
+_statistics: dict[tuple, tuple] = {}
+
+
+def listing_statistics(spark: SparkSession, data_dir: str) -> tuple:
+    """The silver imputation statistics of a dataset's listings, fitted (and stored) once per session."""
+    from lotline.plans.silver import parse_fields, silver_statistics
+
+    sig = _input_signature(data_dir)
+    key = (spark.sparkContext.applicationId, sig)
+    with _lock:
+        hit = _statistics.get(key) if sig is not None else None
+    if hit is not None:
+        return hit
+    stats = silver_statistics(parse_fields(read_listings(spark, data_dir)))
+    if sig is not None:
+        with _lock:
+            _statistics[key] = stats
+    return stats
+
+
 def dedup_groups_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range-filtered, deduplicated rows with the count of input rows behind each, stored once."""
     from lotline.plans.silver import dedup_groups
 
-    return _layer(spark, data_dir, "dedup_groups", lambda: dedup_groups(read_listings(spark, data_dir)))
+    return _layer(spark, data_dir, "dedup_groups",
+                  lambda: dedup_groups(read_listings(spark, data_dir), stats=listing_statistics(spark, data_dir)))
 
 
 def silver_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,9 +204,13 @@ def silver_from(listings: DataFrame, as_of_year: int = spec.AS_OF_YEAR,
     return project_silver(clean(listings, as_of_year), processed_at or processing_time())
 
 
-def dedup_groups(listings: DataFrame, as_of_year: int = spec.AS_OF_YEAR) -> DataFrame:
-    """Deduplicated, range-filtered rows, each with ``__rows``: the input rows it stands for."""
-    imputed = impute_all(parse_fields(listings))
+def dedup_groups(listings: DataFrame, as_of_year: int = spec.AS_OF_YEAR, stats: tuple | None = None) -> DataFrame:
+    """Deduplicated, range-filtered rows, each with ``__rows``: the input rows it stands for.
+
+    ``stats`` are statistics already fitted on these listings (see ``silver_statistics``).
+    """
+    parsed = parse_fields(listings)
+    imputed = impute_all(parsed) if stats is None else apply_silver_statistics(parsed, *stats, fitted_on_input=True)
     kept = filter_ranges(imputed, spec.range_rules(as_of_year))
     return deduplicate(kept, [F.count(F.lit(1)).alias("__rows")])
 
@@ -296,8 +300,10 @@ def range_filter_rejects(spark: SparkSession, data_dir: str, as_of_year: int = s
 
 
 def _dedup_input(spark: SparkSession, data_dir: str, as_of_year: int) -> DataFrame:
+    from lotline.plans.layers import listing_statistics
+
     parsed = parse_fields(read_listings(spark, data_dir))
-    imputed = impute_all(parsed)
+    imputed = apply_silver_statistics(parsed, *listing_statistics(spark, data_dir), fitted_on_input=True)
     return filter_ranges(imputed, spec.range_rules(as_of_year))
 
 
