@@ -13,7 +13,7 @@ from lotline.sources.tables import LayerStore
 N = len(LISTING_CSV_HEADER)
 
 
-def reference_parse(file_lines):
+def python_csv_parse(file_lines):
     """Brute-force reading of one file's lines by the feed rules, with Python's csv module per line."""
     rows, kinds = [], []
     for no, line in file_lines:
@@ -75,7 +75,7 @@ MADE_UP = [
 def test_made_up_lines_follow_the_rules(spark):
     lines = spark.createDataFrame([("f.csv", n, t) for n, t in MADE_UP], "file_name string, line_no long, line string")
     got = {r.line_no: r.kind for r in classify_csv_lines(lines).collect()}
-    _, kinds = reference_parse(MADE_UP)
+    _, kinds = python_csv_parse(MADE_UP)
     assert [got[n] for n, _ in MADE_UP] == kinds
     rows = {r.line_no: r for r in parse_csv_lines(lines).collect()}
     assert set(rows) == {2, 3, 9}
@@ -86,7 +86,7 @@ def test_made_up_lines_follow_the_rules(spark):
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_stored_lines_match_reference_parser(spark, data_root, which):
+def test_stored_lines_match_python_csv_parser(spark, data_root, which):
     d = os.path.join(data_root, which)
     con = duckdb.connect()
     all_lines = con.execute(f"SELECT file_name, line_no, line FROM read_parquet('{d}/listing_csv_lines.parquet') "
@@ -96,7 +96,7 @@ def test_stored_lines_match_reference_parser(spark, data_root, which):
     for f, no, line in all_lines:
         by_file.setdefault(f, []).append((no, line))
     for f, lines in by_file.items():
-        rows, kinds = reference_parse(lines)
+        rows, kinds = python_csv_parse(lines)
         for no, fields in rows:
             want[(f, no)] = tuple(_typed(v, t) for v, t in zip(fields, TYPES))
         audit[f] = (len(lines), kinds.count("header"), kinds.count("blank"), kinds.count("data"),
