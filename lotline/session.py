@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "lotline", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, split_bytes: str = "256m") -> SparkSession:
     """Return a SparkSession with the settings the jobs are designed for.
 
-    Adaptive query execution stays on so that small group-statistics tables
-    are broadcast only after their real size is measured, skewed join
-    partitions are split, and shuffle partitions are coalesced.
+    Adaptive query execution stays on so that skewed join partitions are
+    split and shuffle partitions are coalesced toward ``split_bytes``; scans
+    read splits of ``split_bytes`` so a 100 TB input is a few hundred
+    thousand tasks, each well inside executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -21,7 +22,9 @@ def build_session(app_name: str = "lotline", master: str | None = None,
     builder = (builder
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", split_bytes)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.files.maxPartitionBytes", split_bytes)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:

@@ -109,3 +109,20 @@ def test_stored_lines_match_python_csv_parser(spark, data_root, which):
     assert got_audit == audit
     rejected = store.read("listing_csv_rejects").count()
     assert rejected == sum(a[4] for a in audit.values())
+
+
+def test_csv_files_round_trip_with_padded_headers(spark, tmp_path):
+    from lotline.sources.csv_feed import read_csv_files
+
+    # Made-up listing rows; header names carry spaces that reading must normalise.
+    rows = [(1, " Nørvik ", "53,052 km", 31988.0), (2, "Corvane", None, float("nan")), (3, "", "0 km", None)]
+    df = spark.createDataFrame(rows, "`Listing Id` long, ` Make ` string, `Kilometres` string, `Price` double")
+    out = str(tmp_path / "feed")
+    df.coalesce(1).write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").csv(out)
+    back = read_csv_files(spark, out, "`Listing Id` long, ` Make ` string, Kilometres string, Price double")
+    assert back.columns == ["Listing_Id", "Make", "Kilometres", "Price", "source_file"]
+    got = {r.Listing_Id: r for r in back.collect()}
+    assert got[1].Make == " Nørvik " and got[1].Kilometres == "53,052 km" and got[1].Price == 31988.0
+    assert got[2].Price != got[2].Price and got[3].Price is None
+    assert all(r.source_file.endswith(".csv") for r in got.values())
