@@ -20,6 +20,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     every step before the first shuffle would run there. When the scan
     already has at least as many splits as there are cores (any input of
     real size), the frame is returned unchanged and no shuffle is added.
+    Use it on scans and projections of them: counting the partitions of a
+    plan that contains shuffles would run those shuffles.
     """
     cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
