@@ -27,8 +27,7 @@ from lotline.operators.imputation import impute_group_median
 from lotline.operators.joins import join_on_keys
 from lotline.operators.profiling import percentage
 from lotline.plans import spec
-from lotline.plans.silver import silver_from, write_silver
-from lotline.sources.listings import read_listings
+from lotline.plans.silver import write_silver
 from lotline.sources.tables import LayerStore, default_store
 
 GOLD_TABLE = "gold_vehicles"

@@ -26,7 +26,6 @@ from lotline.operators.dedup import first_per_key
 from lotline.operators.filtering import filter_ranges, range_rejects, require_any
 from lotline.operators.imputation import (
     first_present_aggs,
-    global_medians,
     impute_group_first,
     impute_group_median,
     median_aggs,
