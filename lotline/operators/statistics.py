@@ -64,28 +64,32 @@ def equal_width_histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson correlation per (x, y) pair over rows where both are present and not NaN.
 
-    All pairs are computed in one aggregation pass. ``r`` is NULL when fewer
-    than two rows qualify or either side is constant on them, never an error.
+    Each row is expanded into one (pair, x, y) entry per pair and a single
+    aggregation grouped by pair computes every correlation: a handful of
+    aggregate functions rather than several per pair, pre-aggregated per
+    partition (one partial row per pair). ``r`` is the population covariance
+    over the product of deviations, NULL when fewer than two rows qualify or
+    either side is constant there; it never raises (ANSI ``corr`` would).
     """
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        both = _valid(x) & _valid(y)
-        xv = F.when(both, F.col(x).cast("double"))
-        yv = F.when(both, F.col(y).cast("double"))
-        # covariance over the product of deviations, with try_divide: ANSI-mode ``corr``
-        # raises on a constant side instead of returning NULL.
-        r = F.try_divide(F.covar_pop(xv, yv), F.sqrt(F.var_pop(xv) * F.var_pop(yv)))
-        aggs += [F.count_if(both).alias(f"n{i}"), r.alias(f"r{i}"),
-                 (F.max(xv) > F.min(xv)).alias(f"vx{i}"), (F.max(yv) > F.min(yv)).alias(f"vy{i}")]
-    one = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(x).alias("x"), F.lit(y).alias("y"),
-                 F.col(f"n{i}").cast("bigint").alias("n"),
-                 F.when((F.col(f"n{i}") >= 2) & F.col(f"vx{i}") & F.col(f"vy{i}"), F.col(f"r{i}"))
-                 .alias("r"))
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"),
+                 F.when(_valid(x) & _valid(y), F.col(x).cast("double")).alias("xv"),
+                 F.when(_valid(x) & _valid(y), F.col(y).cast("double")).alias("yv"))
         for i, (x, y) in enumerate(pairs)
     ]))
-    return one.select(rows.alias("p")).select("p.*").orderBy("i").drop("i")
+    long = df.select(entries.alias("e")).select("e.*")
+    xv, yv = F.col("xv"), F.col("yv")
+    stats = long.groupBy("i").agg(
+        F.count(xv).alias("n"),
+        F.try_divide(F.covar_pop(xv, yv), F.sqrt(F.var_pop(xv) * F.var_pop(yv))).alias("r"),
+        (F.max(xv) > F.min(xv)).alias("vx"), (F.max(yv) > F.min(yv)).alias("vy"),
+    )
+    names = df.sparkSession.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pairs)], "i int, x string, y string")
+    out = F.broadcast(names).join(stats, "i", "left")
+    return out.select(
+        "x", "y", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        F.when((F.col("n") >= 2) & F.col("vx") & F.col("vy"), F.col("r")).alias("r"),
+    ).orderBy("i").drop("i")
 
 
 def lower_triangle(columns: Sequence[str]) -> list[tuple[str, str]]:
