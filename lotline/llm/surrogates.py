@@ -125,8 +125,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Null texts stay null, texts without personal data stay as they are. Equal
     texts are searched once, so repeated rows come out alike.
     """
-    texts = docs.select("doc_id", "text").withColumn("digest", F.sha2("text", 256))
-    found = (texts.filter(F.col("text").rlike(HINT)).filter(F.col("text").rlike(PATTERN)).select("digest", entities(F.col("text")).alias("all"))
+    texts = docs.select("doc_id", "text")
+    personal = F.coalesce(F.when(F.col("text").rlike(HINT), F.col("text").rlike(PATTERN)), F.lit(False))
+    # Only texts with something to replace are moved to their replacements.
+    concerned = texts.filter(personal).withColumn("digest", F.sha2("text", 256))
+    found = (concerned.select("digest", entities(F.col("text")).alias("all"))
              .groupBy("digest").agg(F.first("all").alias("all"))
              .select("digest", F.posexplode("all").alias("at", "e")).select("digest", "at", "e.*"))
     found = materialize(found, "found")
@@ -135,9 +138,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
            .groupBy("digest").agg(F.transform(F.array_sort(F.collect_list("new")), lambda n: n["new"]).alias("new")))
     gaps = F.split("text", PATTERN, -1)
     rebuilt = F.array_join(F.zip_with(gaps, F.col("new"), lambda gap, n: F.concat(gap, F.coalesce(n, F.lit("")))), "")
-    return (texts.join(materialize(new, "replacements").withColumnRenamed("digest", "of"), F.col("digest") == F.col("of"), "left")
-            .select("doc_id", F.when(F.col("new").isNotNull(), rebuilt).otherwise(F.col("text")).alias("text"),
-                    F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced")))
+    replaced = (concerned.join(materialize(new, "replacements"), "digest")
+                .select("doc_id", rebuilt.alias("text"), F.size("new").alias("n_replaced")))
+    return texts.filter(~personal).withColumn("n_replaced", F.lit(0)).union(replaced)
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "replace this key") -> DataFrame:
