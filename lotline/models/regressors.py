@@ -7,14 +7,17 @@ scoring applies exactly the preprocessing the model was trained with.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.models.features import FeatureEncoding, FeatureSpec, fit_encoding
-from lotline.sources.listings import spread
 
 SEED = 42
 
@@ -44,10 +47,73 @@ def _prepared(train: DataFrame, enc: FeatureEncoding, target: str) -> DataFrame:
         "features", F.col(target).cast("double").alias("label"))
 
 
-def linear_regressor() -> LinearRegression:
-    """Ordinary least squares with an intercept and no regularisation (normal equations)."""
-    return LinearRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True, solver="normal",
-                            standardization=False)
+def arranged(train: DataFrame, feature_spec: FeatureSpec) -> DataFrame:
+    """``train`` in partitions and an order that depend on its values alone.
+
+    Tree ensembles draw their samples partition by partition, so this makes a
+    refit on the same rows give the same model, however they arrive. Partitions
+    hold about ``ROWS_PER_TASK`` rows: small tables are not cut up for the sake
+    of idle cores, which would cost more in scheduling than it saves.
+    """
+    values = [*feature_spec.categorical, *feature_spec.numeric, feature_spec.target]
+    parts = -(-train.count() // ROWS_PER_TASK) or 1
+    return train.withColumn("__place", F.xxhash64(*values)).repartition(parts, "__place").sortWithinPartitions("__place", *values)
+
+
+ROWS_PER_TASK = 50_000
+MAX_LINEAR_FEATURES = 5_000
+
+
+class LeastSquares:
+    """Exact ordinary least squares with an intercept; the solution of minimum norm if there are several.
+
+    Tasks sum the products of all pairs of columns over their rows. The system
+    of these sums has one row for each feature, whatever the number of rows,
+    and is solved on the driver.
+    """
+
+    def fit(self, data: DataFrame) -> LinearModel:
+        def products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = 0.0
+            for frame in frames:
+                rows = np.column_stack([np.ones(len(frame)), np.stack(frame["x"]), frame["label"]]) if len(frame) else np.zeros((0, 0))
+                total = total + rows.T @ rows if rows.size else total
+            if np.ndim(total):
+                yield pd.DataFrame({"i": range(len(total)), "products": list(total)})
+
+        sums = (data.select(vector_to_array("features").alias("x"), "label").mapInPandas(products, "i int, products array<double>")
+                .select("i", F.posexplode("products").alias("j", "product")).groupBy("i", "j").agg(F.sum("product").alias("product")))
+        size = data.select(F.size(vector_to_array("features"))).first()
+        if size is None:
+            raise ValueError("no rows to fit a linear model on")
+        if size[0] > MAX_LINEAR_FEATURES:
+            raise ValueError(f"{size[0]} features; the exact solver takes at most {MAX_LINEAR_FEATURES}")
+        entries, system = sums.toPandas(), np.zeros((size[0] + 2, size[0] + 2))
+        system[entries["i"], entries["j"]] = entries["product"]
+        solution = np.linalg.pinv(system[:-1, :-1], rcond=1e-11, hermitian=True) @ system[:-1, -1]
+        return LinearModel(float(solution[0]), solution[1:].tolist())
+
+
+@dataclass
+class LinearModel:
+    """A fitted linear model with the calls of an MLlib model that ``PriceModel`` uses."""
+
+    intercept: float
+    coefficients: list[float]
+    features_col: str = "features"
+    prediction_col: str = "prediction"
+
+    def setFeaturesCol(self, name: str) -> LinearModel:
+        self.features_col = name
+        return self
+
+    def setPredictionCol(self, name: str) -> LinearModel:
+        self.prediction_col = name
+        return self
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        terms = F.zip_with(vector_to_array(self.features_col), F.array(*map(F.lit, self.coefficients)), lambda x, c: x * c)
+        return df.withColumn(self.prediction_col, F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term))
 
 
 # Memory for split statistics per pass over the data: a larger budget splits
@@ -88,7 +154,7 @@ def fit_price_model(name: str, estimator, train: DataFrame, feature_spec: Featur
     """Fit the encoding and the estimator on ``train``; time the whole fit."""
     start = time.perf_counter()
     enc = fit_encoding(train, feature_spec, drop_first)
-    data = spread(_prepared(train, enc, feature_spec.target)).cache()
+    data = _prepared(arranged(train, feature_spec), enc, feature_spec.target).cache()
     try:
         model = estimator.fit(data)
     finally:
@@ -98,7 +164,7 @@ def fit_price_model(name: str, estimator, train: DataFrame, feature_spec: Featur
 
 def fit_linear(train: DataFrame, feature_spec: FeatureSpec = FeatureSpec()) -> PriceModel:
     """OLS; each categorical's first training value is the reference level (no slot)."""
-    return fit_price_model("Linear Regression", linear_regressor(), train, feature_spec, drop_first=True)
+    return fit_price_model("Linear Regression", LeastSquares(), train, feature_spec, drop_first=True)
 
 
 def fit_random_forest(train: DataFrame, num_trees: int = 50, max_depth: int = 10, min_leaf: int = 5,

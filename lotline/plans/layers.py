@@ -70,10 +70,12 @@ def listing_statistics(spark: SparkSession, data_dir: str) -> tuple:
 
 def dedup_groups_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range-filtered, deduplicated rows with the count of input rows behind each, stored once."""
-    from lotline.plans.silver import dedup_groups
+    from lotline.plans.bronze import bronze_from
+    from lotline.plans.silver import dedup_groups, processing_time
 
     return _layer(spark, data_dir, "dedup_groups",
-                  lambda: dedup_groups(read_listings(spark, data_dir), stats=listing_statistics(spark, data_dir)))
+                  lambda: dedup_groups(bronze_from(read_listings(spark, data_dir), processing_time()),
+                                       stats=listing_statistics(spark, data_dir)))
 
 
 def silver_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,13 @@ QUARANTINE_TABLE = "range_filter_rejects"
 
 # ---------------------------------------------------------------- row-local steps
 
+#: Parsed columns take these names in another case, which Spark does not tell apart.
+RAW_TEXT = ("Engine", "Transmission", "Fuel_Type", "City", "Highway")
+
+
 def parse_fields(df: DataFrame) -> DataFrame:
-    """Add parsed numbers and standardised text next to the raw columns."""
-    return df.withColumns({
+    """Add parsed numbers and standardised text; raw text of the same name moves to ``raw_<name>``."""
+    return df.withColumns({f"raw_{c}": F.col(c) for c in RAW_TEXT} | {
         "year": F.col("Year").cast("int"),
         "price": F.col("Price").cast("double"),
         "km": parse_odometer("Kilometres"),
@@ -65,8 +69,9 @@ def impute_seats_and_doors(df: DataFrame) -> DataFrame:
 
 
 def row_order(df: DataFrame) -> list[str]:
-    """The stable row order, plus ``record_id`` as a last tie-break when present."""
-    return spec.ROW_ORDER + (["record_id"] if "record_id" in df.columns else [])
+    """The stable row order by raw values, plus ``record_id`` as a last tie-break when present."""
+    raw = [f"raw_{c}" if f"raw_{c}" in df.columns else c for c in spec.ROW_ORDER]
+    return raw + (["record_id"] if "record_id" in df.columns else [])
 
 
 # ---------------------------------------------------------------- imputation

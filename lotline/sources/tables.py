@@ -1,14 +1,18 @@
 """Stored layers: replace a table, read it back, count it.
 
 A ``LayerStore`` keeps each named table as a folder under one root on shared
-storage (the warehouse of the cluster by default). Writing replaces the
-table, schema included; every later step reads the written files, which also
-cuts the lineage, so a lost executor recomputes from the stored layer rather
-than from the raw feed.
+storage (the warehouse of the cluster by default). Every write goes to a new
+folder inside it, and readers take the newest one that is complete. So a
+table can be replaced while others read it, and a failed write changes
+nothing. Every later step reads the written files, which also cuts the
+lineage, so a lost executor recomputes from the stored layer rather than from
+the raw feed.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,20 +31,29 @@ class LayerStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the table read back."""
-        writer = df.write.format(self.fmt).mode("overwrite")
-        if self.fmt == "delta":
-            writer = writer.option("overwriteSchema", "true")
+        """Replace table ``name`` with ``df`` and return the rows just written."""
+        writer = df.write.format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
-        return self.read(name)
-
-    def append(self, df: DataFrame, name: str) -> None:
-        df.write.format(self.fmt).mode("append").save(self.path(name))
+        if self.fmt == "delta":
+            writer.mode("overwrite").option("overwriteSchema", "true").save(self.path(name))
+            return self.read(name)
+        folder = f"{self.path(name)}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+        writer.save(folder)
+        return self.spark.read.format(self.fmt).load(folder)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(name))
+        """The newest complete version of a table."""
+        folder = self.path(name) if self.fmt == "delta" else self._newest(name)
+        return self.spark.read.format(self.fmt).load(folder)
+
+    def _newest(self, name: str) -> str:
+        # Spark marks a finished write with a _SUCCESS file.
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
+        if not found:
+            raise FileNotFoundError(f"table {name} has not been written to {self.root}")
+        return max(status.getPath().getParent().toString() for status in found)
 
     def count(self, name: str) -> int:
         """Row count of the stored table (a metadata-assisted count, not a collect)."""

@@ -11,7 +11,8 @@ from lotline.plans import gold_sql, silver_sql
 from lotline.plans.bronze import BRONZE_PROFILE_TABLE, build_bronze
 from lotline.plans.gold import GOLD_TABLE, build_gold
 from lotline.plans.refresh import layer_summary
-from lotline.plans.silver import SILVER_AUDIT_TABLE
+from lotline.plans.layers import silver_table
+from lotline.plans.silver import SILVER_AUDIT_TABLE, impute_engine_transmission_values, parse_fields
 from lotline.sources.listings import read_listings
 from lotline.sources.tables import LayerStore
 from lotline.streaming.jobs import make_price_stats, start_bronze_stream, start_make_price_stats
@@ -115,3 +116,25 @@ def test_refresh_writes_every_table_in_order(spark, sf_small):
     assert got["model_comparison"] == 3 and got["vehicle_price_predictions"] == got["gold_vehicles_test"]
     comparison = store.read("model_comparison").orderBy("Rank").collect()
     assert [r.Rank for r in comparison] == [1, 2, 3] and all(r.Training_Time_s > 0 for r in comparison)
+
+
+def test_replacing_a_table_leaves_its_readers_alone(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    first = store.write(spark.range(3), "numbers")
+    store.write(spark.range(5), "numbers")
+    assert (first.count(), store.count("numbers")) == (3, 5)
+    with pytest.raises(Exception):
+        store.write(spark.range(2).selectExpr("raise_error('stop') AS id"), "numbers")
+    assert store.count("numbers") == 5
+
+
+def test_ties_follow_raw_text(spark, sf_small):
+    row = read_listings(spark, sf_small).filter("Make IS NOT NULL AND Model IS NOT NULL").limit(1)
+    rows = row.withColumn("Engine", F.explode(F.array(F.lit("v6"), F.lit("V8"), F.lit(None))))
+    filled = impute_engine_transmission_values(parse_fields(rows)).filter("raw_Engine IS NULL")
+    assert [r.engine_imputed for r in filled.collect()] == ["V8"]
+
+
+def test_stored_silver_has_record_ids(spark, sf_small):
+    ids = silver_table(spark, sf_small).agg(F.count("*"), F.countDistinct("record_id")).first()
+    assert ids[0] == ids[1] > 0

@@ -46,6 +46,20 @@ def test_linear_matches_least_squares(spark):
     assert np.allclose(pred, design @ beta, rtol=1e-8, atol=1e-6)
 
 
+def test_linear_is_exact_on_dependent_columns(spark, sf_mid):
+    gold = gold_of(spark, sf_mid)
+    train, test = gold.filter("split = 'train'"), gold.filter("split = 'test'")
+    encoding = fit_encoding(train, drop_first=True)
+
+    def design(rows):
+        return np.array([[1.0, *r.features] for r in rows])
+
+    known = encoding.transform(train).select("features", "Price").collect()
+    beta = np.linalg.lstsq(design(known), np.array([r.Price for r in known]), rcond=None)[0]
+    found = encoding.transform(fit_linear(train).predict(test)).select("features", "prediction").collect()
+    assert np.allclose([r.prediction for r in found], design(found) @ beta, rtol=1e-6)
+
+
 @pytest.fixture(scope="module")
 def gold_small(spark, sf_small):
     return gold_of(spark, sf_small)
@@ -63,7 +77,7 @@ def test_ensembles_are_bounded_repeatable_and_beat_make_mean(spark, sf_small, go
     base = {r.model: r.r2 for r in compare_baselines(spark, sf_small).collect()}["make_mean"]
     forest = fit_random_forest(train, 20, 6, 5)
     p1 = forest.predict(test).select("listing_id", "prediction").orderBy("listing_id").collect()
-    p2 = fit_random_forest(train, 20, 6, 5).predict(test).select("listing_id", "prediction").orderBy("listing_id").collect()
+    p2 = fit_random_forest(train.repartition(7), 20, 6, 5).predict(test).select("listing_id", "prediction").orderBy("listing_id").collect()
     assert p1 == p2
     lo, hi = train.agg(F.min("Price"), F.max("Price")).first()
     assert all(lo <= r.prediction <= hi for r in p1)
