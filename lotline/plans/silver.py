@@ -329,6 +329,22 @@ def duplicate_groups(spark: SparkSession, data_dir: str, as_of_year: int = spec.
                       "survivor_listing_id")
 
 
+def relisted_vehicles(spark: SparkSession, data_dir: str, as_of_year: int = spec.AS_OF_YEAR) -> DataFrame:
+    """Vehicle identities sold under two or more listing ids, with the days between first and last listing.
+
+    An id counts from its earliest posting, so ads delivered again under the
+    same id neither count as relisted nor stretch the span.
+    """
+    from lotline.plans.profiles import utc_date
+
+    keys = spec.DEDUP_KEYS
+    per_id = _dedup_input(spark, data_dir, as_of_year).groupBy(*keys, "listing_id").agg(F.min("listed_at").alias("listed_at"))
+    return (per_id.groupBy(*keys).agg(F.count(F.lit(1)).alias("listing_ids"), F.min("listed_at").alias("first_listed_at"),
+                                      F.max("listed_at").alias("last_listed_at"))
+            .filter("listing_ids > 1")
+            .withColumn("span_days", F.datediff(utc_date("last_listed_at"), utc_date("first_listed_at"))))
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str, as_of_year: int = spec.AS_OF_YEAR) -> DataFrame:
     """Rows entering and leaving each row-removing step of the silver build."""
     from lotline.plans.layers import dedup_groups_table

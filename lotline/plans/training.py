@@ -16,7 +16,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.models.features import fit_encoding
+from lotline.models.features import FeatureEncoding, FeatureSpec, fit_encoding
 from lotline.models.regressors import (
     PriceModel,
     fit_gradient_boosting as _fit_gradient_boosting,
@@ -127,7 +127,9 @@ def save_model(model: PriceModel, store: LayerStore, name: str) -> str:
 
     path = store.path(f"models/{name}")
     model.model.write().overwrite().save(f"{path}/mllib")
-    params = {"name": model.name, "params": model.params, "vocab": model.encoding.vocab,
+    spec = model.encoding.spec
+    params = {"name": model.name, "params": model.params, "categorical": spec.categorical, "numeric": spec.numeric,
+              "target": spec.target, "vocab": model.encoding.vocab,
               "mean": model.encoding.mean, "std": model.encoding.std, "drop_first": model.encoding.drop_first}
     store.spark.createDataFrame([(json.dumps(params),)], "encoding string") \
         .write.mode("overwrite").json(f"{path}/encoding")
@@ -193,6 +195,22 @@ def best_model(spark: SparkSession, data_dir: str, forest_grid: dict | None = No
 
 # ---------------------------------------------------------------- scoring
 
+def load_model(store: LayerStore, name: str) -> PriceModel:
+    """A tree model that ``save_model`` stored, ready to predict; fails if it is missing or incomplete."""
+    import json
+
+    from pyspark.ml.util import DefaultParamsReader
+
+    path = store.path(f"models/{name}")
+    row = store.spark.read.schema("encoding string").json(f"{path}/encoding").first()
+    if row is None:
+        raise ValueError(f"the model in {path} has no encoding")
+    saved = json.loads(row["encoding"])
+    features = FeatureSpec(tuple(saved["categorical"]), tuple(saved["numeric"]), saved["target"])
+    encoding = FeatureEncoding(features, saved["vocab"], saved["mean"], saved["std"], saved["drop_first"])
+    return PriceModel(saved["name"], encoding, DefaultParamsReader.loadParamsInstance(f"{path}/mllib", store.spark), saved["params"])
+
+
 SCORING_PARAMS = {"num_trees": 100, "max_depth": 10, "min_leaf": 5}
 
 

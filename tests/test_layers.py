@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.plans import gold_sql, silver_sql
+from lotline.plans import gold_sql, silver, silver_sql
 from lotline.plans.bronze import BRONZE_PROFILE_TABLE, build_bronze
 from lotline.plans.gold import GOLD_TABLE, build_gold
 from lotline.plans.refresh import layer_summary
@@ -138,3 +138,14 @@ def test_ties_follow_raw_text(spark, sf_small):
 def test_stored_silver_has_record_ids(spark, sf_small):
     ids = silver_table(spark, sf_small).agg(F.count("*"), F.countDistinct("record_id")).first()
     assert ids[0] == ids[1] > 0
+
+
+def test_relisted_vehicles_count_ids_from_their_first_posting(spark, odd_dir):
+    posted = {}
+    for r in silver._dedup_input(spark, odd_dir, silver.spec.AS_OF_YEAR).select(*silver.spec.DEDUP_KEYS, "listing_id", "listed_at").collect():
+        ids = posted.setdefault(tuple(r)[:-2], {})
+        ids[r.listing_id] = min(r.listed_at, ids.get(r.listing_id, r.listed_at))
+    want = {k: (len(ids), min(ids.values()), max(ids.values())) for k, ids in posted.items() if len(ids) > 1}
+    found = silver.relisted_vehicles(spark, odd_dir).collect()
+    assert want and {tuple(r)[:-4]: tuple(r)[-4:-1] for r in found} == want
+    assert all(r.span_days >= 0 for r in found)

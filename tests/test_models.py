@@ -11,7 +11,8 @@ from lotline.models.regressors import fit_gradient_boosting, fit_linear, fit_ran
 from lotline.models.tuning import tune_boosting
 from lotline.plans.gold import gold_of
 from lotline.plans.predictions import compare_baselines
-from lotline.plans.training import with_folds
+from lotline.plans.training import load_model, save_model, with_folds
+from lotline.sources.tables import LayerStore
 
 SMALL = FeatureSpec(categorical=("c",), numeric=("x",), target="y")
 
@@ -94,3 +95,15 @@ def test_boosting_search_reads_every_tree_count(spark, gold_small):
     assert len(rows) == 2 and sum(r.is_best for r in rows) == 1
     assert all(r.mean_cv_rmse > 0 and math.isfinite(r.mean_cv_rmse) for r in rows)
     assert result.best_model.params["num_trees"] in (3, 6)
+
+
+def test_saved_model_prices_as_before(spark, gold_small, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    model = fit_random_forest(gold_small.filter("split = 'train'"), 5, 4, 5)
+    save_model(model, store, "forest")
+    loaded = load_model(store, "forest")
+    assert loaded.version == model.version
+    both = loaded.predict(model.predict(gold_small, "before"), "after")
+    assert both.filter("before != after OR after IS NULL").isEmpty()
+    with pytest.raises(Exception):
+        load_model(store, "never saved")
