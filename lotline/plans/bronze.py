@@ -27,10 +27,13 @@ def bronze_from(raw: DataFrame, ingested_at: _dt.datetime) -> DataFrame:
 
 
 def land_bronze(spark: SparkSession, data_dir: str, store: LayerStore,
-                ingested_at: _dt.datetime | None = None) -> DataFrame:
-    """Replace the bronze table from the raw listings, verify its row count and profile it."""
+                ingested_at: _dt.datetime | None = None, raw: DataFrame | None = None) -> DataFrame:
+    """Replace the bronze table, verify its row count and profile it.
+
+    ``raw`` holds the rows to land; by default they are the dataset's listings.
+    """
     ingested_at = ingested_at or _dt.datetime.now(_dt.timezone.utc)
-    raw = read_listings(spark, data_dir)
+    raw = read_listings(spark, data_dir) if raw is None else raw
     bronze = store.write(bronze_from(raw, ingested_at), BRONZE_TABLE)
     expected = raw.agg(F.count(F.lit(1))).first()[0]
     store.verify(BRONZE_TABLE, expected)

@@ -33,13 +33,6 @@ from lotline.sources.tables import LayerStore, default_store
 GOLD_TABLE = "gold_vehicles"
 GOLD_SPLIT_SUMMARY_TABLE = "gold_split_summary"
 
-GOLD_COLUMNS = [
-    "Model", "record_id", "ingestion_timestamp", "source_file", "listing_id", "Make", "Year",
-    "vehicle_age", "Kilometres", "BodyType", "engine_displacement", "cylinder_count", "Transmission",
-    "Drivetrain", "FuelType", "City", "Highway", "avg_fuel_efficiency", "Price",
-    "gold_processing_timestamp", "model_frequency", "model_frequency_log", "split",
-]
-
 
 def derive_features(silver: DataFrame, as_of_year: int = spec.AS_OF_YEAR) -> DataFrame:
     """Age, average consumption, price per km, displacement and cylinders from silver columns."""
@@ -60,8 +53,8 @@ def impute_engine_feature_values(df: DataFrame, fit: DataFrame | None = None) ->
 
 
 def split_hash(id_col: str = "listing_id", seed: int = spec.SPLIT_SEED) -> Column:
-    """``md5('<seed>:<id>')`` prefix as a fraction in [0, 1)."""
-    return unit_interval_hash(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
+    """``md5('<seed>:<id>')`` prefix as a fraction in [0, 1); a NULL id counts as empty text."""
+    return unit_interval_hash(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(id_col).cast("string"), F.lit(""))))
 
 
 def assign_split(df: DataFrame, seed: int = spec.SPLIT_SEED,

@@ -8,44 +8,39 @@ reused while the input files are unchanged.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline.sources.listings import LISTINGS_TABLE, read_listings, spread, table_path
 from lotline.sources.tables import materialize
 
 _lock = threading.Lock()
-_stored: dict[tuple, str] = {}
+_stored: dict[tuple, DataFrame] = {}
 
 
-def _input_signature(data_dir: str):
-    """Size and modification time of a local listings file; None where unknown (no reuse)."""
+def input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Path, number of parts and a digest of each part's name, size and modification time.
+
+    Spark lists the files, so this works on every file system it can read, and
+    a part that is rewritten in place changes the result. No content is read.
+    """
     path = table_path(data_dir, LISTINGS_TABLE)
-    if "://" in path and not path.startswith("file:"):
-        return None
-    try:
-        st = os.stat(path.removeprefix("file:"))
-    except OSError:
-        return None
-    return (os.path.abspath(path.removeprefix("file:")), st.st_size, st.st_mtime_ns)
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return (path, *parts.agg(F.count(F.lit(1)), digest).first())
 
 
 def _layer(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    sig = _input_signature(data_dir)
-    key = (spark.sparkContext.applicationId, name, sig)
+    key = (spark.sparkContext.applicationId, name, input_signature(spark, data_dir))
     with _lock:
-        path = _stored.get(key) if sig is not None else None
-    if path is not None:
-        return spread(spark.read.parquet(path))
-    df = materialize(build(), name)
-    if sig is not None:
+        stored = _stored.get(key)
+    if stored is None:
+        stored = materialize(build(), name)
         with _lock:
-            _stored[key] = df.inputFiles()[0].rsplit("/", 1)[0] if df.inputFiles() else None
-            if _stored[key] is None:
-                del _stored[key]
-    return spread(df)
+            _stored[key] = stored
+    return spread(stored)
 
 
 _statistics: dict[tuple, tuple] = {}
@@ -55,16 +50,14 @@ def listing_statistics(spark: SparkSession, data_dir: str) -> tuple:
     """The silver imputation statistics of a dataset's listings, fitted (and stored) once per session."""
     from lotline.plans.silver import parse_fields, silver_statistics
 
-    sig = _input_signature(data_dir)
-    key = (spark.sparkContext.applicationId, sig)
+    key = (spark.sparkContext.applicationId, input_signature(spark, data_dir))
     with _lock:
-        hit = _statistics.get(key) if sig is not None else None
+        hit = _statistics.get(key)
     if hit is not None:
         return hit
     stats = silver_statistics(parse_fields(read_listings(spark, data_dir)))
-    if sig is not None:
-        with _lock:
-            _statistics[key] = stats
+    with _lock:
+        _statistics[key] = stats
     return stats
 
 

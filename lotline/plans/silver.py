@@ -69,7 +69,12 @@ def impute_seats_and_doors(df: DataFrame) -> DataFrame:
 
 
 def row_order(df: DataFrame) -> list[str]:
-    """The stable row order by raw values, plus ``record_id`` as a last tie-break when present."""
+    """The stable row order, plus ``record_id`` as a last tie-break when present.
+
+    Rows from CSV files are ordered by file and line, others by their raw values.
+    """
+    if "line_no" in df.columns:
+        return ["source_file", "line_no"]
     raw = [f"raw_{c}" if f"raw_{c}" in df.columns else c for c in spec.ROW_ORDER]
     return raw + (["record_id"] if "record_id" in df.columns else [])
 
@@ -129,15 +134,15 @@ def apply_silver_statistics(parsed: DataFrame, by_year: DataFrame, by_model: Dat
     When the statistics were fitted on these very rows, every row's
     (Make, Model, Year) group exists, so the two statistics tables are
     joined to each other first and the rows need a single join. Other rows
-    (scoring requests) get two joins, since their year may be unseen. Each
-    statistics table is broadcast after a size check (see ``attach_small``).
+    (scoring requests) get two joins with the stored tables, since their year
+    may be unseen; these write nothing, so a stream can call them for ever.
     """
     if fitted_on_input:
         stats = join_on_keys(by_year, by_model, spec.MAKE_MODEL_KEYS)
         out = attach_small(parsed, stats, spec.ODOMETER_KEYS, "silver_group_statistics")
     else:
-        out = attach_small(parsed, by_year, spec.ODOMETER_KEYS, "km_statistics")
-        out = attach_small(out, by_model, spec.MAKE_MODEL_KEYS, "model_statistics")
+        out = join_on_keys(parsed, by_year, spec.ODOMETER_KEYS)
+        out = join_on_keys(out, by_model, spec.MAKE_MODEL_KEYS)
     out = out.withColumns({
         "km_imputed": F.coalesce(F.col("km").cast("double"), F.col("__group_median_km"), g["km"]),
         "was_imputed": F.col("km").isNull(),

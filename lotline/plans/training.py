@@ -27,7 +27,7 @@ from lotline.models.tuning import BOOSTING_GRID, FOREST_GRID, SearchResult, tune
 from lotline.operators.diagnostics import prediction_summary, regression_metric_aggs
 from lotline.operators.sampling import hash_fold
 from lotline.plans.gold import gold_of
-from lotline.plans.layers import _input_signature
+from lotline.plans.layers import input_signature
 from lotline.sources.tables import LayerStore, default_store
 
 COMPARISON_TABLE = "model_comparison"
@@ -52,24 +52,22 @@ def search_on(spark: SparkSession, data_dir: str, kind: str, train: DataFrame |
               grid: dict | None = None) -> SearchResult:
     """The grid search of ``kind`` ('forest' or 'boosting') over a dataset's training rows.
 
-    ``train`` defaults to the gold training split; a stored copy of the same
-    rows may be passed instead. ``grid`` defaults to the full grid of the
-    kind. One search per session, input and grid is kept.
+    ``train`` defaults to the gold training split; rows passed instead are
+    always searched anew. ``grid`` defaults to the full grid of the kind. One
+    search per session, input and grid is kept.
     """
     grid = grid or (FOREST_GRID if kind == "forest" else BOOSTING_GRID)
-    sig = _input_signature(data_dir)
-    key = (spark.sparkContext.applicationId, kind, sig, tuple((k, tuple(v)) for k, v in grid.items()))
+    key = (spark.sparkContext.applicationId, kind, input_signature(spark, data_dir), tuple((k, tuple(v)) for k, v in grid.items()))
     with _lock:
-        hit = _searches.get(key) if sig is not None else None
+        hit = _searches.get(key) if train is None else None
     if hit is not None:
         return hit
     if train is None:
         train, _ = _train_test(spark, data_dir)
     train = with_folds(train)
     result = tune_forest(train, grid=grid) if kind == "forest" else tune_boosting(train, grid=grid)
-    if sig is not None:
-        with _lock:
-            _searches[key] = result
+    with _lock:
+        _searches[key] = result
     return result
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LISTINGS_TABLE = "vehicle_listings"
 REQUESTS_TABLE = "scoring_requests"
+SALES_TABLE = "request_sales"
 CSV_LINES_TABLE = "listing_csv_lines"
 
 

@@ -44,10 +44,12 @@ class LayerStore:
 
     def read(self, name: str) -> DataFrame:
         """The newest complete version of a table."""
-        folder = self.path(name) if self.fmt == "delta" else self._newest(name)
-        return self.spark.read.format(self.fmt).load(folder)
+        return self.spark.read.format(self.fmt).load(self.folder(name))
 
-    def _newest(self, name: str) -> str:
+    def folder(self, name: str) -> str:
+        """Where the newest complete version of a table lies."""
+        if self.fmt == "delta":
+            return self.path(name)
         # Spark marks a finished write with a _SUCCESS file.
         marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/_SUCCESS")
         found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
