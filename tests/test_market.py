@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.models.tuning import tune_forest
-from lotline.plans import catalog, ingest, market, scoring
+from lotline.plans import catalog, feeds, ingest, market, scoring
 from lotline.plans.gold import gold_of
 from lotline.plans.layers import input_signature
 from lotline.plans.training import with_folds
-from lotline.sources.listings import read_requests
+from lotline.sources.listings import read_listings, read_requests
 from lotline.sources.tables import LayerStore
 
 
@@ -81,3 +81,24 @@ def test_signature_follows_a_rewritten_part(spark, tmp_path):
     assert input_signature(spark, str(tmp_path)) == before and before[1] == 3
     spark.range(11).repartition(3).write.mode("overwrite").parquet(path)
     assert input_signature(spark, str(tmp_path)) != before
+
+
+def test_importance_of_price_factors(spark, sf_small):
+    rows = market.price_factor_importance(spark, sf_small).orderBy("rank").collect()
+    model, test = scoring.scoring_model(spark, sf_small), gold_of(spark, sf_small).filter("split = 'test'")
+    rmse = model.predict(test).agg(F.sqrt(F.avg((F.col("Price") - F.col("prediction")) ** 2))).first()[0]
+    assert {r.feature for r in rows} == {*model.encoding.spec.categorical, *model.encoding.spec.numeric}
+    assert all(math.isclose(r.baseline_rmse, rmse, rel_tol=1e-9) for r in rows)
+    assert [r["rank"] for r in rows] == list(range(1, 14)) and rows[0].importance > 0
+    again = market.permutation_importance(model, test.repartition(5).withColumn("Drivetrain", F.lit("AWD"))).collect()
+    assert next(r.importance for r in again if r.feature == "Drivetrain") == 0
+
+
+def test_merging_in_any_order_gives_one_table(spark, odd_dir):
+    listings = read_listings(spark, odd_dir)
+    early, late = listings.filter("source_file < 'listings-2024-06'"), listings.filter("source_file >= 'listings-2024-06'")
+    at_once = feeds.merge_delivery(None, listings)
+    assert not early.isEmpty() and not late.isEmpty()
+    for first, second in [(early, late), (late, early), (listings, early)]:
+        merged = feeds.merge_delivery(feeds.merge_delivery(None, first), second)
+        assert merged.count() == at_once.count() and merged.exceptAll(at_once).isEmpty()
