@@ -92,14 +92,3 @@ def fit_encoding(train: DataFrame, feature_spec: FeatureSpec = FeatureSpec(), dr
     enc = FeatureEncoding(feature_spec, vocab, mean, std, drop_first)
     enc.slots = [f"{c}={v}" for c in feature_spec.categorical for v in enc._kept(c)] + list(feature_spec.numeric)
     return enc
-
-
-def assemble(train: DataFrame, rows: DataFrame, feature_spec: FeatureSpec = FeatureSpec(),
-             drop_first: bool = False, as_vector: bool = False) -> tuple[FeatureEncoding, DataFrame]:
-    """Fit the encoding on ``train`` and apply it to ``rows``."""
-    enc = fit_encoding(train, feature_spec, drop_first)
-    return enc, enc.transform(rows, as_vector=as_vector)
-
-
-def feature_columns(df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return df.select(*keep)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.sources.tables import materialize
+
 _PREFIX = "__key_"
 
 
@@ -30,23 +32,12 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return out.drop(*[_PREFIX + k for k in keys])
 
 
-# Largest statistics table broadcast to every task: one row per group, a few
-# columns each, so this stays well under typical broadcast memory.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
 def attach_small(left: DataFrame, stats: DataFrame, keys: Sequence[str], name: str,
-                 how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                 null_safe: bool = True) -> DataFrame:
-    """Join a per-group statistics table to rows, broadcasting it only when its size is checked.
-
-    The statistics are stored once (a lineage cut), counted, and broadcast
-    when they hold at most ``max_broadcast_rows`` rows, so the large side is
-    never shuffled for the join. Beyond the bound the same join runs as a
-    shuffle join, where adaptive execution splits skewed key partitions.
-    """
-    from lotline.sources.tables import materialize
+                 how: str = "left", null_safe: bool = True) -> DataFrame:
+    """Join a per-group statistics table, stored first, to rows.
 
-    stored = materialize(stats, name)
-    small = stored.count() <= max_broadcast_rows
-    return join_on_keys(left, F.broadcast(stored) if small else stored, keys, how, null_safe)
+    Spark knows the size of the stored files when it plans the join. It
+    broadcasts them below its threshold, and the large side is not shuffled;
+    above it the join shuffles both and splits skewed key partitions.
+    """
+    return join_on_keys(left, materialize(stats, name), keys, how, null_safe)

@@ -25,10 +25,6 @@ def rank_by(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first k rows in ``order``."""
-    return df.orderBy(*order).limit(k)
-
 
 def number_rows(df: DataFrame, order: Sequence[Column], number_col: str = "row_number") -> DataFrame:
     """Number all rows from 0 in ``order`` without gathering them in one task.
@@ -36,11 +32,20 @@ def number_rows(df: DataFrame, order: Sequence[Column], number_col: str = "row_n
     Rows are sorted over many partitions and stored; each partition's start
     follows from the sizes of those before it, a table of one row a partition.
     """
-    # The id holds the partition in its upper bits and the place within it in the lower 33.
     placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__id", F.monotonically_increasing_id())
-    placed = materialize(placed, "numbered_rows").withColumn("__part", F.shiftright("__id", 33))
+    return without_gaps(materialize(placed, "numbered_rows"), "__id").withColumnRenamed("__id", number_col)
+
+
+def without_gaps(df: DataFrame, id_col: str) -> DataFrame:
+    """Turn ids from ``monotonically_increasing_id`` into 0..n-1, in the same order.
+
+    ``df`` is read twice and must give the same ids both times, as stored
+    tables and plain file scans do.
+    """
+    # An id holds the partition in its upper bits and the place within it in the lower 33.
+    placed = df.withColumn("__part", F.shiftright(id_col, 33))
     sizes = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
-    place = F.col("__id") - F.shiftleft("__part", 33)
-    return placed.join(starts, "__part").withColumn(number_col, F.col("__start") + place).drop("__id", "__part", "__start")
+    place = F.col(id_col) - F.shiftleft("__part", 33)
+    return placed.join(starts, "__part").withColumn(id_col, F.col("__start") + place).drop("__part", "__start")

@@ -35,7 +35,7 @@ from lotline.operators.joins import attach_small, join_on_keys
 from lotline.operators.profiling import stage_audit
 from lotline.plans import spec
 from lotline.sources.listings import read_listings
-from lotline.sources.tables import LayerStore, default_store
+from lotline.sources.tables import LayerStore, default_store, materialize
 
 SILVER_TABLE = "silver_vehicles"
 QUARANTINE_TABLE = "range_filter_rejects"
@@ -99,32 +99,18 @@ def impute_consumption_values(parsed: DataFrame, fit: DataFrame | None = None) -
 
 
 def silver_statistics(fit: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
-    """Imputation statistics fitted on parsed rows, in one pass over them.
-
-    A single grouping-sets aggregation computes the (Make, Model, Year) km
-    medians, the (Make, Model) first engine and transmission and city and
-    highway medians, and the global medians; ``grouping_id`` tells a
-    rolled-up key from a NULL key. The result (one row per group) is stored
-    once; the global medians become scalar subqueries over its single
-    top-level row.
+    """Imputation statistics fitted on parsed rows, one aggregation for each level of keys.
+
+    Returns the (Make, Model, Year) km medians, the (Make, Model) first engine
+    and transmission and city and highway medians, each stored once with a
+    row per group, and the global medians as scalar subqueries. Each
+    aggregation reads only the columns it needs.
     """
-    from lotline.sources.tables import materialize
-
-    order = row_order(fit)
-    keys = spec.ODOMETER_KEYS
-    levels = fit.groupingSets([keys, spec.MAKE_MODEL_KEYS, []], *keys).agg(
-        F.grouping_id().alias("__level"),
-        *median_aggs(["km", "city", "highway"]),
-        *first_present_aggs(["engine", "transmission"], order),
-    )
-    stats = materialize(levels, "silver_statistics")
-    by_year = stats.filter(F.col("__level") == 0).select(*keys, "__group_median_km")
-    by_model = stats.filter(F.col("__level") == 1).select(
-        *spec.MAKE_MODEL_KEYS, "__group_first_engine", "__group_first_transmission",
-        "__group_median_city", "__group_median_highway")
-    top = stats.filter(F.col("__level") == 7)
-    medians = {c: top.select(F.col(f"__group_median_{c}")).scalar() for c in ("km", "city", "highway")}
-    return by_year, by_model, medians
+    by_year = materialize(fit.groupBy(*spec.ODOMETER_KEYS).agg(*median_aggs(["km"])), "odometer_statistics")
+    by_model = materialize(fit.groupBy(*spec.MAKE_MODEL_KEYS).agg(
+        *first_present_aggs(["engine", "transmission"], row_order(fit)), *median_aggs(["city", "highway"])), "model_statistics")
+    overall = materialize(fit.agg(*[F.median(c).alias(c) for c in ("km", "city", "highway")]), "global_medians")
+    return by_year, by_model, {c: overall.select(c).scalar() for c in overall.columns}
 
 
 def apply_silver_statistics(parsed: DataFrame, by_year: DataFrame, by_model: DataFrame, g: dict,
@@ -169,12 +155,6 @@ def deduplicate(df: DataFrame, extra_aggs=()) -> DataFrame:
     return first_per_key(df, spec.DEDUP_KEYS, row_order(df), extra_aggs)
 
 
-def clean(listings: DataFrame, as_of_year: int = spec.AS_OF_YEAR) -> DataFrame:
-    """Parsed, imputed, range-filtered and deduplicated rows, helper columns kept."""
-    imputed = impute_all(parse_fields(listings))
-    kept = filter_ranges(imputed, spec.range_rules(as_of_year))
-    return require_any(deduplicate(kept), ["city_imputed", "highway_imputed"])
-
 
 def project_silver(df: DataFrame, processed_at: _dt.datetime) -> DataFrame:
     """The 21 silver columns, named and typed."""
@@ -207,11 +187,6 @@ def processing_time() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
-def silver_from(listings: DataFrame, as_of_year: int = spec.AS_OF_YEAR,
-                processed_at: _dt.datetime | None = None) -> DataFrame:
-    """The silver table as a plan over bronze (or raw listing) rows."""
-    return project_silver(clean(listings, as_of_year), processed_at or processing_time())
-
 
 def dedup_groups(listings: DataFrame, as_of_year: int = spec.AS_OF_YEAR, stats: tuple | None = None) -> DataFrame:
     """Deduplicated, range-filtered rows, each with ``__rows``: the input rows it stands for.

@@ -16,7 +16,7 @@ from lotline.plans.silver import SILVER_AUDIT_TABLE, impute_engine_transmission_
 from lotline.sources.listings import read_listings
 from lotline.sources.tables import LayerStore
 from lotline.streaming.jobs import make_price_stats, start_bronze_stream, start_make_price_stats
-from lotline.streaming.sinks import read_batches, read_latest_batch
+from lotline.streaming.sinks import batch_row_ids, read_batches, read_latest_rows
 
 from oracle import assert_same, duck
 
@@ -96,7 +96,7 @@ def test_make_stats_stream_equals_batch_aggregate(spark, odd_dir):
     args = (spark, f"{work}/landing", raw.schema, f"{work}/stats", f"{work}/ckpt", 2)
     _stop_after_first_batch(start_make_price_stats(*args, available_now=False))
     start_make_price_stats(*args, available_now=True).awaitTermination()
-    got = read_latest_batch(spark, f"{work}/stats")
+    got = read_latest_rows(spark, f"{work}/stats", ["listing_day", "Make"])
     want = make_price_stats(raw)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -149,3 +149,11 @@ def test_relisted_vehicles_count_ids_from_their_first_posting(spark, odd_dir):
     found = silver.relisted_vehicles(spark, odd_dir).collect()
     assert want and {tuple(r)[:-4]: tuple(r)[-4:-1] for r in found} == want
     assert all(r.span_days >= 0 for r in found)
+
+
+def test_batch_ids_stay_unique_after_years_and_over_many_partitions(spark, sf_small):
+    rows = spark.range(0, 5000, 1, 3000)
+    late, next_one = (batch_row_ids(rows, batch).select("record_id") for batch in (33_000_000, 33_000_001))
+    both = late.union(next_one)
+    assert both.distinct().count() == 10_000
+    assert both.filter("record_id < 0").isEmpty()
