@@ -52,25 +52,31 @@ def _combine(hashes: np.ndarray, size: int, multiplier: int) -> np.ndarray:
     return total
 
 
-def pick_phrases(words: list[bytes]) -> Iterator[tuple[int, int, bool]]:
-    """(hash, first place, whether picked twice) of phrases such that each window holds one.
+def pick_phrases(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first places and whether picked twice, of phrases such that each window holds one.
 
     Of the phrases inside a window the one with the smallest hash is picked,
     so equal windows pick equal phrases at equal places.
     """
-    if len(words) < WINDOW_WORDS:
-        return
     hashes = run_hashes(words, PHRASE_WORDS)
     inside = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW_WORDS - PHRASE_WORDS + 1)
     places = np.unique(inside.argmin(axis=1) + np.arange(len(inside)))
     picked, first, count = np.unique(hashes[places], return_index=True, return_counts=True)
-    yield from zip(picked.view(np.int64).tolist(), places[first].tolist(), (count > 1).tolist())
+    return picked.view(np.int64), places[first].astype(np.int32), count > 1
 
 
-def _phrase_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, data in rows:
-        for phrase in pick_phrases((data or b"").split()):
-            yield doc_id, *phrase
+def _phrase_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (doc_id, data) to a row (doc_id, phrase, place, twice) for each phrase picked in a text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SHARD_DOCUMENTS):
+            found = []
+            for doc_id, data in zip(*(c.to_pylist() for c in batch.slice(at, SHARD_DOCUMENTS).columns)):
+                words = (data or b"").split()
+                if len(words) >= WINDOW_WORDS:
+                    phrases = pick_phrases(words)
+                    found.append((np.full(len(phrases[0]), doc_id, np.int64), *phrases))
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], names=["doc_id", "phrase", "place", "twice"])
 
 
 def windows_with_phrases(texts: list[list[bytes]], places: list[list[int]]) -> Iterator[np.ndarray]:
@@ -148,7 +154,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     texts = documents(docs)
     by_phrase = Window.partitionBy("phrase").orderBy("doc_id")
     other = F.lag("doc_id").over(by_phrase).isNotNull() | F.lead("doc_id").over(by_phrase).isNotNull()
-    places = (map_rows(texts.filter("doc_id IS NOT NULL"), _phrase_rows, "doc_id long, phrase long, place int, twice boolean")
+    places = (texts.filter("doc_id IS NOT NULL").mapInArrow(_phrase_batches, "doc_id long, phrase long, place int, twice boolean")
               .withColumn("recurs", F.col("twice") | other).filter("recurs")
               .groupBy("doc_id").agg(F.collect_list("place").alias("places")).withColumnRenamed("doc_id", "of"))
     # Both joins take the texts dealt out by doc_id, so Spark moves them once.
