@@ -24,7 +24,7 @@ MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-TOKEN = r"(?<![\p{L}\p{N}])(?=[a-f]*\d)[0-9a-f]{32,64}(?![\p{L}\p{N}])"
+TOKEN = r"(?<![\p{L}\p{N}])(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"
 
 
 def _named(titles: str) -> str:
@@ -77,19 +77,27 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
         parts = F.transform(marks, lambda m: F.element_at(F.array(*map(F.lit, syllables)), F.conv(m, 16, 10).cast("int") + 1))
         return F.initcap(F.concat(F.array_join(parts, ""), F.lit(ending)))
 
+    # One hash is 64 digits; longer tokens take further ones.
+    further = F.transform(F.sequence(F.lit(0), (F.length(entity) / 64).cast("int")), lambda at: F.sha2(F.concat_ws("\x1f", F.lit(key), drawn, at.cast("string")), 256))
+    token = F.substring(F.concat(drawn, F.array_join(further, "")), F.lit(1), F.length(entity))
     letters = F.translate(drawn, "0123456789", "ghijklmnop")
     mail = F.concat(F.substring(letters, F.lit(1), F.greatest(F.instr(entity, "@") - 1, F.lit(8))), F.lit("@mail.example"))
     return (F.when(kind == "mail", mail)
             .when(kind == "ip", F.concat_ws(".", F.when(attempt < 8, F.lit("10")).otherwise(octet(7)), octet(1), octet(3), octet(5)))
             .when(kind == "phone", F.concat(F.translate(F.substring(digits, 1, 1), "01", "23"), F.substring(digits, 2, 9)))
             .when(kind == "card", F.concat(F.lit("9"), F.substring(digits, F.lit(2), F.length(entity) - 1)))
-            .when(kind == "token", F.substring(drawn, F.lit(1), F.length(entity)))
+            .when(kind == "token", token)
             .when(kind == "male latin", name(LATIN, "n")).when(kind == "female latin", name(LATIN, "a"))
             .when(kind == "male cyrillic", name(CYRILLIC, "н")).otherwise(name(CYRILLIC, "а")))
 
 
 def dressed(found: Column, kind: Column, drawn: Column) -> Column:
-    """``drawn`` in the format of ``found``: a number's digits take the places of the old ones, a country code stays."""
+    """``drawn`` in the format of ``found``.
+
+    A number's digits take the places of the old ones, a country code stays. A
+    token is in upper case where the old one is, throughout if that has no
+    lower case.
+    """
     marks = F.split(found, "(?!^)")
     old = F.length(F.regexp_replace(found, r"\D", ""))
     start = F.struct(F.lit("").alias("text"), (F.length(drawn) - old).alias("at"))
@@ -99,7 +107,10 @@ def dressed(found: Column, kind: Column, drawn: Column) -> Column:
         new = F.when(digit & (done["at"] >= 0), F.substring(drawn, done["at"] + 1, F.lit(1))).otherwise(mark)
         return F.struct(F.concat(done["text"], new).alias("text"), (done["at"] + digit.cast("int")).alias("at"))
 
-    return F.when(kind.isin("phone", "card"), F.aggregate(marks, start, place, lambda done: done["text"])).otherwise(drawn)
+    mixed = F.zip_with(marks, F.split(drawn, "(?!^)"), lambda old, new: F.when(old.rlike("[A-F]"), F.upper(new)).otherwise(new))
+    token = F.when(found == F.lower(found), drawn).when(found == F.upper(found), F.upper(drawn)).otherwise(F.array_join(mixed, ""))
+    return (F.when(kind.isin("phone", "card"), F.aggregate(marks, start, place, lambda done: done["text"]))
+            .when(kind == "token", token).otherwise(drawn))
 
 
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:

@@ -198,6 +198,18 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.fullmatch(shape, new), new
 
 
+def test_access_tokens_of_any_case_and_length(spark):
+    # The tokens are made up for the test.
+    short, long = "9233a8ec" * 4, "0f1e2d3c4b5a6978" * 12
+    mixed = short[:16].upper() + short[16:]
+    docs = spark.createDataFrame([(1, f"{short} {short.upper()} {mixed} {long} {long.upper()}")], "doc_id long, text string")
+    found = rows(surrogates.replace_personal_data(docs, "key"))[1]
+    a, b, c, d, e = found["text"].split(" ")
+    assert found["n_replaced"] == 5 and a != short and d != long and d[:64] != d[64:128]
+    assert (len(a), len(d)) == (32, 192) and re.fullmatch("[0-9a-f]+", a + d)
+    assert (b, e) == (a.upper(), d.upper()) and c.lower() == a and c not in (a, b)
+
+
 def test_shared_surrogates_are_drawn_again(spark, monkeypatch):
     real = surrogates.surrogate
     monkeypatch.setattr(surrogates, "surrogate", lambda kind, entity, attempt, key: F.when(attempt == 0, "same").otherwise(real(kind, entity, attempt, key)))
