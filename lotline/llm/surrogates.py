@@ -1,7 +1,8 @@
 """Replacing personal data with surrogates of the same kind and format.
 
 Mail addresses, phone and card numbers, IP addresses, access tokens and names
-after a form of address are found in whole texts. Each distinct entity gets
+after a form of address are found in whole texts. A name found once is replaced
+wherever the text has it, with or without a form of address. Each distinct entity gets
 one surrogate derived from a secret key, so the same person or number stays
 the same everywhere (coreference) and the original cannot be recomputed
 without the key. Surrogates that two entities share, or that equal a real
@@ -27,15 +28,27 @@ CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 TOKEN = r"(?<![\p{L}\p{N}])(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"
 
 
+#: Words in lower case that may stand before or between the names of a person.
+PARTICLES = "von|van|vom|zu|de|der|den|del|di|da|du|la|las|los|le|y|фон"
+NO_TITLE = rf"(?!(?:{MALE_TITLES}|{FEMALE_TITLES})(?!\p{{L}}))"
+NAME = r"(?:\p{Lu}|(?<=\p{L}-)\p{Ll})[\p{L}\p{M}]+"
+
+
 def _named(titles: str) -> str:
-    """The first or second name after a form of address, as a group."""
-    return rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{titles})\.? (?:\p{{Lu}}[\p{{L}}'-]{{1,30}} )?)(\p{{Lu}}[\p{{L}}'-]+)"
+    """Any name of the up to six after a form of address, as a group; initials and particles may stand between."""
+    word = rf"{NO_TITLE}(?:\p{{Lu}}\. ?|(?:\p{{Lu}}[\p{{L}}\p{{M}}-]{{0,30}}|{PARTICLES})[ '’-])"
+    # Nested, since Java refuses a counted group of this kind when it looks behind.
+    before = f"(?:{word}" * 5 + ")?" * 5
+    return rf"(?=\p{{Lu}}|(?<=-)\p{{Ll}}){NO_TITLE}(?<=(?<!\p{{L}})(?:{titles})\.? {before})({NAME})"
 
 
 PATTERN = "|".join([MAIL, IP, PHONE, CARD, TOKEN, _named(MALE_TITLES), _named(FEMALE_TITLES)])
 
 #: Texts without a digit, an @ or a form of address hold nothing to find; this is much faster to see.
-HINT = rf"[@0-9]|(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}"
+HINT = rf"[@0-9]|(?:{MALE_TITLES}|{FEMALE_TITLES})\.? (?:\p{{Lu}}|(?:{PARTICLES})[ '’])"
+
+#: Where words of letters begin and end.
+WORD_EDGE = r"(?<=[\p{L}\p{M}])(?![\p{L}\p{M}])|(?<![\p{L}\p{M}])(?=[\p{L}\p{M}])"
 
 #: Sixteen syllables of each script, one for each hexadecimal digit.
 LATIN = "ba be bi do du fa fe ga go ka ke la li mo na ra".split()
@@ -45,8 +58,8 @@ CYRILLIC = "ба бе би до ду фа фе га го ка ке ла ли м
 def entities(text: Column) -> Column:
     """Array of structs (found, kind, entity) of all personal data in ``text``, in order.
 
-    ``entity`` is what two spellings of one thing share: lower case for mail
-    addresses, the digits alone for numbers, without country code for phones.
+    ``entity`` is what two spellings of one thing share: the digits alone for
+    numbers, without country code for phones, and lower case for all else.
     """
     def described(found: Column, gender: Column) -> Column:
         digits = F.regexp_replace(found, r"\D", "")
@@ -54,8 +67,7 @@ def entities(text: Column) -> Column:
         kind = (F.when(gender != "", F.concat(gender, F.lit(" "), script)).when(found.contains("@"), "mail")
                 .when(found.rlike(f"^(?:{IP})$"), "ip").when(found.rlike(f"^(?:{PHONE})$"), "phone")
                 .when(found.rlike(f"^(?:{CARD})$"), "card").otherwise("token"))
-        entity = (F.when(kind.isin("mail", "ip", "token"), F.lower(found)).when(kind == "phone", F.right(digits, F.lit(10)))
-                  .when(kind == "card", digits).otherwise(found))
+        entity = F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits).otherwise(F.lower(found))
         return F.struct(found.alias("found"), kind.alias("kind"), entity.alias("entity"))
 
     every, male, female = (F.regexp_extract_all(text, F.lit(PATTERN), F.lit(group)) for group in range(3))
@@ -63,6 +75,10 @@ def entities(text: Column) -> Column:
     return F.zip_with(every, gender, described)
 
 
+def is_name(kind: Column) -> Column:
+    return kind.startswith("male") | kind.startswith("female")
+
+
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
     """The ``attempt``-th replacement for an entity; for phones and cards its digits alone."""
     drawn = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, attempt.cast("string")), 256)
@@ -75,7 +91,7 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
         # Later attempts are longer, so distinct names never run out.
         marks = F.split(F.substring(drawn, F.lit(1), F.least(attempt + 3, F.lit(64))), "(?!^)")
         parts = F.transform(marks, lambda m: F.element_at(F.array(*map(F.lit, syllables)), F.conv(m, 16, 10).cast("int") + 1))
-        return F.initcap(F.concat(F.array_join(parts, ""), F.lit(ending)))
+        return F.concat(F.array_join(parts, ""), F.lit(ending))
 
     # One hash is 64 digits; longer tokens take further ones.
     further = F.transform(F.sequence(F.lit(0), (F.length(entity) / 64).cast("int")), lambda at: F.sha2(F.concat_ws("\x1f", F.lit(key), drawn, at.cast("string")), 256))
@@ -91,6 +107,11 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
             .when(kind == "male cyrillic", name(CYRILLIC, "н")).otherwise(name(CYRILLIC, "а")))
 
 
+def cased_name(found: Column, drawn: Column) -> Column:
+    """The name ``drawn`` in upper or lower case throughout if ``found`` is, else with a capital."""
+    return F.when(found == F.upper(found), F.upper(drawn)).when(found == F.lower(found), drawn).otherwise(F.initcap(drawn))
+
+
 def dressed(found: Column, kind: Column, drawn: Column) -> Column:
     """``drawn`` in the format of ``found``.
 
@@ -110,7 +131,7 @@ def dressed(found: Column, kind: Column, drawn: Column) -> Column:
     mixed = F.zip_with(marks, F.split(drawn, "(?!^)"), lambda old, new: F.when(old.rlike("[A-F]"), F.upper(new)).otherwise(new))
     token = F.when(found == F.lower(found), drawn).when(found == F.upper(found), F.upper(drawn)).otherwise(F.array_join(mixed, ""))
     return (F.when(kind.isin("phone", "card"), F.aggregate(marks, start, place, lambda done: done["text"]))
-            .when(kind == "token", token).otherwise(drawn))
+            .when(kind == "token", token).when(is_name(kind), cased_name(found, drawn)).otherwise(drawn))
 
 
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
@@ -134,7 +155,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` with surrogates, and ``n_replaced``.
 
     Null texts stay null, texts without personal data stay as they are. Equal
-    texts are searched once, so repeated rows come out alike.
+    texts are searched once, so repeated rows come out alike. A bare name that
+    a man and a woman of the text share counts as that of the one named first.
     """
     texts = docs.select("doc_id", "text")
     personal = F.coalesce(F.when(F.col("text").rlike(HINT), F.col("text").rlike(PATTERN)), F.lit(False))
@@ -144,13 +166,27 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
              .groupBy("digest").agg(F.first("all").alias("all"))
              .select("digest", F.posexplode("all").alias("at", "e")).select("digest", "at", "e.*"))
     found = materialize(found, "found")
-    new = (found.join(assign_surrogates(found, key), ["kind", "entity"])
-           .select("digest", F.struct("at", dressed(F.col("found"), F.col("kind"), F.col("surrogate")).alias("new")).alias("new"))
+    drawn = found.join(assign_surrogates(found, key), ["kind", "entity"])
+    new = (drawn.select("digest", F.struct("at", dressed(F.col("found"), F.col("kind"), F.col("surrogate")).alias("new")).alias("new"))
            .groupBy("digest").agg(F.transform(F.array_sort(F.collect_list("new")), lambda n: n["new"]).alias("new")))
+    names = (drawn.filter(is_name(F.col("kind"))).groupBy("digest", "entity").agg(F.min_by("surrogate", "at").alias("surrogate"))
+             .groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("names")))
+    replacements = materialize(new.join(names, "digest", "left"), "replacements")
+
+    def bare_name(word: Column) -> Column:
+        """The surrogate of a capitalised word that is a name elsewhere in the text, else null."""
+        return F.when(word.rlike(r"^\p{Lu}"), F.try_element_at("names", F.lower(word)))
+
+    def without_names(gap: Column) -> Column:
+        return F.array_join(F.transform(F.split(gap, WORD_EDGE), lambda w: F.coalesce(cased_name(w, bare_name(w)), w)), "")
+
     gaps = F.split("text", PATTERN, -1)
-    rebuilt = F.array_join(F.zip_with(gaps, F.col("new"), lambda gap, n: F.concat(gap, F.coalesce(n, F.lit("")))), "")
-    replaced = (concerned.join(materialize(new, "replacements"), "digest")
-                .select("doc_id", rebuilt.alias("text"), F.size("new").alias("n_replaced")))
+    named = F.col("names").isNotNull()
+    kept = F.when(named, F.transform(gaps, without_names)).otherwise(gaps)
+    n_bare = F.when(named, F.size(F.filter(F.flatten(F.transform(gaps, lambda gap: F.split(gap, WORD_EDGE))), lambda w: bare_name(w).isNotNull())))
+    rebuilt = F.array_join(F.zip_with(kept, F.col("new"), lambda gap, n: F.concat(gap, F.coalesce(n, F.lit("")))), "")
+    replaced = (concerned.join(replacements, "digest")
+                .select("doc_id", rebuilt.alias("text"), (F.size("new") + F.coalesce(n_bare, F.lit(0))).alias("n_replaced")))
     return texts.filter(~personal).withColumn("n_replaced", F.lit(0)).union(replaced)
 
 

@@ -210,6 +210,18 @@ def test_access_tokens_of_any_case_and_length(spark):
     assert (b, e) == (a.upper(), d.upper()) and c.lower() == a and c not in (a, b)
 
 
+def test_names_are_replaced_wherever_the_text_has_them(spark):
+    # All persons here are made up for the test.
+    rows_in = [(1, "Mr John Paul Smith came. Smith said: SMITH's car, Paul! Smithy and a smith stay."), (2, "Smith Street"),
+               (3, "Frau von Berg, Señor J. Pérez de la Cruz. Then Berg met Cruz and Pérez."), (4, "Mr Reed Mrs Lund. Lund, Reed")]
+    found = rows(surrogates.replace_personal_data(spark.createDataFrame(rows_in, "doc_id long, text string"), "key"))
+    assert [found[i]["n_replaced"] for i in (1, 2, 3, 4)] == [6, 0, 6, 4]
+    one = re.fullmatch(r"Mr (\w+n) (\w+n) (\w+n) came\. \3 said: ([A-Z]+)'s car, \2! Smithy and a smith stay\.", found[1]["text"])
+    assert one and one[4] == one[3].upper() and found[2]["text"] == "Smith Street"
+    assert re.fullmatch(r"Frau von (\w+a), Señor J\. (\w+n) de la (\w+n)\. Then \1 met \3 and \2\.", found[3]["text"])
+    assert re.fullmatch(r"Mr (\w+n) Mrs (\w+a)\. \2, \1", found[4]["text"])
+
+
 def test_shared_surrogates_are_drawn_again(spark, monkeypatch):
     real = surrogates.surrogate
     monkeypatch.setattr(surrogates, "surrogate", lambda kind, entity, attempt, key: F.when(attempt == 0, "same").otherwise(real(kind, entity, attempt, key)))
