@@ -23,7 +23,20 @@ MALE_TITLES = "Mr|Herr|Herrn|Monsieur|Señor|Sr|господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
-PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: What may stand between two digits of a phone number.
+GAP = r"(?: ?[()/-] ?|[ .])?"
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+NO_CARD = r"(?!\d{4}(?:[ -]?\d{4}){3})"
+PHONE = r"(?=[+(\d])(?:" + "|".join([
+    r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    # With country code: of the usual length where that is fixed, else 8 to 15 digits.
+    rf"(?<![\p{{L}}\p{{N}}_])(?:\+|{NO_CARD}00 ?)(?:3[34](?: ?\(0\))?(?:{GAP}\d){{9}}|(?:1|7|44(?: ?\(0\))?)(?:{GAP}\d){{10}}|[1-9](?:{GAP}\d){{7,14}})(?!\d)",
+    # National: in pairs after 0, other groups after 0 but no dates, nine digits as in Spain, ten as in North America, 8 and ten as in Russia.
+    NO_CARD + r"(?<![\p{L}\p{N}_])(?<!\d[.,])(?:0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})"
+    rf"|(?!\d\d[./-]\d\d[./-]\d)0[1-9](?:{GAP}\d){{7,10}}"
+    r"|[6-9](?:\d{8}|\d\d(?: \d{3}){2}|\d\d(?: \d\d){3}|\d \d{3} \d\d \d\d)|1?[2-9]\d\d[2-9]\d{6}"
+    r"|8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d\d[ -]?\d\d)(?![.,]?\d)(?![\p{L}_])",
+]) + ")"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 TOKEN = r"(?<![\p{L}\p{N}])(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"
 
@@ -42,10 +55,12 @@ def _named(titles: str) -> str:
     return rf"(?=\p{{Lu}}|(?<=-)\p{{Ll}}){NO_TITLE}(?<=(?<!\p{{L}})(?:{titles})\.? {before})({NAME})"
 
 
-PATTERN = "|".join([MAIL, IP, PHONE, CARD, TOKEN, _named(MALE_TITLES), _named(FEMALE_TITLES)])
+NUMBERS = "|".join([MAIL, IP, PHONE, CARD, TOKEN])
+PATTERN = "|".join([NUMBERS, _named(MALE_TITLES), _named(FEMALE_TITLES)])
 
 #: Texts without a digit, an @ or a form of address hold nothing to find; this is much faster to see.
-HINT = rf"[@0-9]|(?:{MALE_TITLES}|{FEMALE_TITLES})\.? (?:\p{{Lu}}|(?:{PARTICLES})[ '’])"
+TITLED = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? (?:\p{{Lu}}|(?:{PARTICLES})[ '’])"
+HINT = f"[@0-9]|{TITLED}"
 
 #: Where words of letters begin and end.
 WORD_EDGE = r"(?<=[\p{L}\p{M}])(?![\p{L}\p{M}])|(?<![\p{L}\p{M}])(?=[\p{L}\p{M}])"
@@ -59,7 +74,8 @@ def entities(text: Column) -> Column:
     """Array of structs (found, kind, entity) of all personal data in ``text``, in order.
 
     ``entity`` is what two spellings of one thing share: the digits alone for
-    numbers, without country code for phones, and lower case for all else.
+    numbers, and lower case for all else. Phone numbers keep their country
+    code, marked with +, except for the North American 1, which is optional.
     """
     def described(found: Column, gender: Column) -> Column:
         digits = F.regexp_replace(found, r"\D", "")
@@ -67,12 +83,15 @@ def entities(text: Column) -> Column:
         kind = (F.when(gender != "", F.concat(gender, F.lit(" "), script)).when(found.contains("@"), "mail")
                 .when(found.rlike(f"^(?:{IP})$"), "ip").when(found.rlike(f"^(?:{PHONE})$"), "phone")
                 .when(found.rlike(f"^(?:{CARD})$"), "card").otherwise("token"))
-        entity = F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits).otherwise(F.lower(found))
+        phone = F.regexp_replace(F.regexp_replace(found, r"\(0\)|[^\d+]", ""), "^00", "+")
+        entity = F.when(kind == "phone", F.regexp_replace(phone, r"^\+?1(?=\d{10}$)", "")).when(kind == "card", digits).otherwise(F.lower(found))
         return F.struct(found.alias("found"), kind.alias("kind"), entity.alias("entity"))
 
     every, male, female = (F.regexp_extract_all(text, F.lit(PATTERN), F.lit(group)) for group in range(3))
     gender = F.zip_with(male, female, lambda m, f: F.when(m != "", "male").when(f != "", "female").otherwise(""))
-    return F.zip_with(every, gender, described)
+    # Looking behind for forms of address is slow, so texts without one are spared it.
+    plain = F.transform(F.regexp_extract_all(text, F.lit(NUMBERS), F.lit(0)), lambda found: described(found, F.lit("")))
+    return F.when(text.rlike(TITLED), F.zip_with(every, gender, described)).otherwise(plain)
 
 
 def is_name(kind: Column) -> Column:
@@ -80,7 +99,7 @@ def is_name(kind: Column) -> Column:
 
 
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
-    """The ``attempt``-th replacement for an entity; for phones and cards its digits alone."""
+    """The ``attempt``-th replacement for an entity; for phones and cards without separators."""
     drawn = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, attempt.cast("string")), 256)
     digits = F.translate(drawn, "abcdef", "012345")
 
@@ -96,11 +115,15 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
     # One hash is 64 digits; longer tokens take further ones.
     further = F.transform(F.sequence(F.lit(0), (F.length(entity) / 64).cast("int")), lambda at: F.sha2(F.concat_ws("\x1f", F.lit(key), drawn, at.cast("string")), 256))
     token = F.substring(F.concat(drawn, F.array_join(further, "")), F.lit(1), F.length(entity))
+    # Country code and leading 0 stay, unless all numbers behind them seem to be taken.
+    prefix = F.when(attempt < 16, F.regexp_extract(entity, rf"^(?:\+{COUNTRY}|0)?", 0)).otherwise(F.regexp_extract(entity, r"^\+?", 0))
+    rest = F.length(entity) - F.length(prefix)
+    phone = F.concat(prefix, F.translate(F.substring(digits, 1, 1), "01", "23"), F.substring(digits, F.lit(2), rest - 1))
     letters = F.translate(drawn, "0123456789", "ghijklmnop")
     mail = F.concat(F.substring(letters, F.lit(1), F.greatest(F.instr(entity, "@") - 1, F.lit(8))), F.lit("@mail.example"))
     return (F.when(kind == "mail", mail)
             .when(kind == "ip", F.concat_ws(".", F.when(attempt < 8, F.lit("10")).otherwise(octet(7)), octet(1), octet(3), octet(5)))
-            .when(kind == "phone", F.concat(F.translate(F.substring(digits, 1, 1), "01", "23"), F.substring(digits, 2, 9)))
+            .when(kind == "phone", phone)
             .when(kind == "card", F.concat(F.lit("9"), F.substring(digits, F.lit(2), F.length(entity) - 1)))
             .when(kind == "token", token)
             .when(kind == "male latin", name(LATIN, "n")).when(kind == "female latin", name(LATIN, "a"))
@@ -115,22 +138,25 @@ def cased_name(found: Column, drawn: Column) -> Column:
 def dressed(found: Column, kind: Column, drawn: Column) -> Column:
     """``drawn`` in the format of ``found``.
 
-    A number's digits take the places of the old ones, a country code stays. A
+    A number's digits take the places of the old ones; further old ones before them stay. A
     token is in upper case where the old one is, throughout if that has no
     lower case.
     """
     marks = F.split(found, "(?!^)")
-    old = F.length(F.regexp_replace(found, r"\D", ""))
-    start = F.struct(F.lit("").alias("text"), (F.length(drawn) - old).alias("at"))
+    # The 0 in +44 (0)20 is not part of the number.
+    places = F.split(F.replace(found, F.lit("(0)"), F.lit("(o)")), "(?!^)")
+    new_digits = F.translate(drawn, "+", "")
+    old = F.size(F.filter(places, lambda mark: mark.rlike(r"^\d$")))
+    start = F.struct(F.lit("").alias("text"), (F.length(new_digits) - old).alias("at"))
 
     def place(done: Column, mark: Column) -> Column:
         digit = mark.rlike(r"^\d$")
-        new = F.when(digit & (done["at"] >= 0), F.substring(drawn, done["at"] + 1, F.lit(1))).otherwise(mark)
+        new = F.when(digit & (done["at"] >= 0), F.substring(new_digits, done["at"] + 1, F.lit(1))).otherwise(mark)
         return F.struct(F.concat(done["text"], new).alias("text"), (done["at"] + digit.cast("int")).alias("at"))
 
     mixed = F.zip_with(marks, F.split(drawn, "(?!^)"), lambda old, new: F.when(old.rlike("[A-F]"), F.upper(new)).otherwise(new))
     token = F.when(found == F.lower(found), drawn).when(found == F.upper(found), F.upper(drawn)).otherwise(F.array_join(mixed, ""))
-    return (F.when(kind.isin("phone", "card"), F.aggregate(marks, start, place, lambda done: done["text"]))
+    return (F.when(kind.isin("phone", "card"), F.aggregate(places, start, place, lambda done: F.replace(done["text"], F.lit("(o)"), F.lit("(0)"))))
             .when(kind == "token", token).when(is_name(kind), cased_name(found, drawn)).otherwise(drawn))
 
 
@@ -159,7 +185,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     a man and a woman of the text share counts as that of the one named first.
     """
     texts = docs.select("doc_id", "text")
-    personal = F.coalesce(F.when(F.col("text").rlike(HINT), F.col("text").rlike(PATTERN)), F.lit(False))
+    personal = F.coalesce(F.when(F.col("text").rlike(TITLED), F.col("text").rlike(PATTERN)).when(F.col("text").rlike(HINT), F.col("text").rlike(NUMBERS)), F.lit(False))
     # Only texts with something to replace are moved to their replacements.
     concerned = texts.filter(personal).withColumn("digest", F.sha2("text", 256))
     found = (concerned.select("digest", entities(F.col("text")).alias("all"))
@@ -180,7 +206,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     def without_names(gap: Column) -> Column:
         return F.array_join(F.transform(F.split(gap, WORD_EDGE), lambda w: F.coalesce(cased_name(w, bare_name(w)), w)), "")
 
-    gaps = F.split("text", PATTERN, -1)
+    gaps = F.when(F.col("text").rlike(TITLED), F.split("text", PATTERN, -1)).otherwise(F.split("text", NUMBERS, -1))
     named = F.col("names").isNotNull()
     kept = F.when(named, F.transform(gaps, without_names)).otherwise(gaps)
     n_bare = F.when(named, F.size(F.filter(F.flatten(F.transform(gaps, lambda gap: F.split(gap, WORD_EDGE))), lambda w: bare_name(w).isNotNull())))

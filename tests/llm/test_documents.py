@@ -222,6 +222,23 @@ def test_names_are_replaced_wherever_the_text_has_them(spark):
     assert re.fullmatch(r"Mr (\w+n) Mrs (\w+a)\. \2, \1", found[4]["text"])
 
 
+def test_phone_numbers_of_other_countries(spark):
+    # All numbers are made up for the test.
+    phones = ["+44 20 7946 0958", "+44 (0)20 7946 0958", "0044 20 79460958", "+49 30 12345678", "06 12 34 56 78", "7065553138", "706-555-3138",
+              "030/12345678", "612 345 678", "+7 495 123-45-67", "8 (495) 123-45-67", "+33612345678", "+34 706 555 3138"]
+    others = ["01.02.2023 12:30", "0.7065553138", "1700000000", "12 345 678", "2023-01-02 10:20:30"]
+    cards = ["0054994038693466", "0454 9940 3869 3466"]
+    docs = spark.createDataFrame(list(enumerate(phones + others + cards)), "doc_id long, text string")
+    found = rows(surrogates.replace_personal_data(docs, "key"))
+    new = [found[k]["text"] for k in range(len(found))]
+    assert new[len(phones):-2] == others and re.fullmatch(r"9\d{15} 9\d{3} \d{4} \d{4} \d{4}", " ".join(new[-2:])) and new[-1][-4:] != "3466"
+    for old, drawn in zip(phones, new):
+        assert drawn != old and re.sub(r"\d", "9", drawn) == re.sub(r"\d", "9", old), (old, drawn)
+    digits = [re.sub(r"\(0\)|\D", "", drawn) for drawn in new]
+    assert digits[0] == digits[1] == digits[2][2:] and digits[0][:2] == "44" and digits[3][:2] == "49" and new[4][0] == "0"
+    assert digits[5] == digits[6] != digits[12][-10:]
+
+
 def test_shared_surrogates_are_drawn_again(spark, monkeypatch):
     real = surrogates.surrogate
     monkeypatch.setattr(surrogates, "surrogate", lambda kind, entity, attempt, key: F.when(attempt == 0, "same").otherwise(real(kind, entity, attempt, key)))
