@@ -19,7 +19,6 @@ from lotline.sources.tables import materialize
 LISTED_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
                 ("net/es/", "block"), ("net/fr/", "block"))
 BAD = "page=bad"
-MIN_SUPPORT = 0.002
 MIN_PAGES = 20
 MIN_CONFIDENCE = 0.6
 
@@ -58,19 +57,20 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(marked(host_of(url), "host="), marked(F.coalesce(rest, F.lit("")), "path=")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_pages: int = MIN_PAGES,
-               min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations (``tokens``, ``rarest``) that mark bad pages, from ``url`` and ``bad`` rows.
 
-    A combination must occur on bad pages at least ``min_pages`` times and in
-    a share ``min_support`` of all labelled pages, and at least
-    ``min_confidence`` of the pages that have it must be bad. Of nested
+    A combination must occur on bad pages at least ``min_pages`` times, however
+    many pages are labelled, and at least ``min_confidence`` of the pages that
+    have it must be bad. Of nested
     combinations that pass, the shortest suffice, but longer ones do no harm.
     """
     baskets = materialize(labelled.filter("bad IS NOT NULL").select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items")), "baskets")
     pages = baskets.count()
-    model = FPGrowth(minSupport=min(1.0, max(min_support, min_pages / max(pages, 1))), minConfidence=min_confidence).fit(baskets)
+    # FP-growth rounds the share up to whole pages; half a page less keeps it from rounding to one too many.
+    support = min(1.0, (min_pages - 0.5) / max(pages, 1))
+    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(BAD))).select(F.col("antecedent").alias("tokens"))
     counts = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     return (rules.select("tokens", F.explode("tokens").alias("token")).join(counts, "token")

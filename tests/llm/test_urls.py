@@ -37,3 +37,12 @@ def test_mined_rules_need_the_whole_combination(spark, labelled):
                                    (1, "http://new.org/casino/win/1")], "page_id long, url string")
     found = url_rules.judge_urls(pages, labelled).collect()
     assert sorted((r["page_id"], r["verdict"]) for r in found) == [(1, "block"), (1, "block"), (2, "allow"), (3, "allow")]
+
+
+def test_few_bad_pages_suffice_among_many(spark):
+    """Made-up pages: a host with 20 pages, all bad, among 20,000 good ones; one with 19 is too small."""
+    urls = [(f"http://good.org/{k}", False) for k in range(20_000)]
+    urls += [(f"http://{host}.org/{k}", True) for host, n in (("casino", 20), ("poker", 19)) for k in range(n)]
+    pages = spark.createDataFrame([(1, "http://casino.org/new"), (2, "http://poker.org/new"), (3, "http://good.org/new")], "page_id long, url string")
+    found = url_rules.judge_urls(pages, spark.createDataFrame(urls, "url string, bad boolean")).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "allow", 3: "allow"}
