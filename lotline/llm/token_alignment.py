@@ -214,7 +214,9 @@ def compare_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """
     aligned = materialize(align(docs, byte_level, pieces), "aligned-tokens")
     counts = materialize(link_counts(aligned), "link-counts")
-    sums = (aligned.filter("a_id IS NOT NULL").select("row", "a_id", "b_id", "links").join(counts, ["a_id", "b_id"]).groupBy("row")
+    # The pairs of a large corpus are too many to broadcast, so the join is a shuffled one at every size.
+    links = aligned.filter("a_id IS NOT NULL").select("row", "a_id", "b_id", "links")
+    sums = (links.join(counts.hint("merge"), ["a_id", "b_id"]).groupBy("row")
             .agg(F.sum(F.when(F.col("is_best"), F.col("links")).otherwise(0)).alias("n_best"),
                  F.sum(F.col("links") * F.col("n_docs")).alias("count_sum")))
     return (aligned.filter("a_id IS NULL").select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
