@@ -1,7 +1,7 @@
-"""Price regressors on MLlib, with the encoding fitted on the same training rows.
+"""Price regressors, with the encoding fitted on the same training rows.
 
-A ``PriceModel`` couples a fitted ``FeatureEncoding`` with an MLlib model, so
-scoring applies exactly the preprocessing the model was trained with.
+A ``PriceModel`` couples an encoding with a fitted model, so scoring applies
+exactly the preprocessing the model was trained with.
 """
 
 from __future__ import annotations
@@ -13,19 +13,17 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.models.features import FeatureEncoding, FeatureSpec, fit_encoding
-
-SEED = 42
+from lotline.models.growing import Fit, feature_values, fit_trees
 
 
 @dataclass
 class PriceModel:
     name: str
-    encoding: FeatureEncoding
+    encoding: FeatureEncoding | TreeFeatures
     model: object
     params: dict = field(default_factory=dict)
     training_seconds: float = 0.0
@@ -50,8 +48,8 @@ def _prepared(train: DataFrame, enc: FeatureEncoding, target: str) -> DataFrame:
 def arranged(train: DataFrame, feature_spec: FeatureSpec) -> DataFrame:
     """``train`` in partitions and an order that depend on its values alone.
 
-    Tree ensembles draw their samples partition by partition, so this makes a
-    refit on the same rows give the same model, however they arrive. Partitions
+    Sums of doubles depend on their order, so this makes a refit on the same
+    rows give the same model, however they arrive. Partitions
     hold about ``ROWS_PER_TASK`` rows: small tables are not cut up for the sake
     of idle cores, which would cost more in scheduling than it saves.
     """
@@ -116,37 +114,17 @@ class LinearModel:
         return df.withColumn(self.prediction_col, F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term))
 
 
-# Memory for split statistics per pass over the data: a larger budget splits
-# more nodes of a deep forest per pass (fewer passes, same trees).
-FOREST_NODE_MEMORY_MB = 1024
-
-
-def forest_regressor(num_trees: int = 50, max_depth: int = 10, min_leaf: int = 5, seed: int = SEED,
-                     max_bins: int = 32) -> RandomForestRegressor:
-    """Bagged regression trees; every feature is a split candidate at every node.
+@dataclass
+class TreeFeatures:
+    """The encoding of tree models: categories and numbers as they are, without slots or scaling."""
 
-    Node ids are cached with the rows (checkpointed with the session's
-    checkpoint folder), so deep trees are not shipped to every task at each
-    level; together with the node-memory budget this cut a 200-tree, depth-15
-    fit from about 240 s to 95 s locally without changing the trees.
-    """
-    return RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=min_leaf,
-                                 featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-                                 seed=seed, maxBins=max_bins, maxMemoryInMB=FOREST_NODE_MEMORY_MB,
-                                 cacheNodeIds=True)
+    spec: FeatureSpec
 
+    def transform(self, df: DataFrame, out: str = "features", as_vector: bool = False) -> DataFrame:
+        return df.withColumn(out, feature_values(self.spec))
 
-def boosting_regressor(num_trees: int = 50, max_depth: int = 7, learning_rate: float = 0.2,
-                       seed: int = SEED, max_bins: int = 32) -> GBTRegressor:
-    """Squared-error gradient-boosted trees.
 
-    MLlib fits each tree to twice the residual (the gradient of the squared
-    error), so the learning rate is halved to give each tree the weight a
-    learning rate of ``learning_rate`` gives it on the residual itself.
-    """
-    return GBTRegressor(maxIter=num_trees, maxDepth=max_depth, stepSize=learning_rate / 2.0,
-                        lossType="squared", seed=seed, maxBins=max_bins, subsamplingRate=1.0,
-                        featureSubsetStrategy="all")
+TREES_PER_TASK = 10
 
 
 def fit_price_model(name: str, estimator, train: DataFrame, feature_spec: FeatureSpec = FeatureSpec(),
@@ -169,13 +147,17 @@ def fit_linear(train: DataFrame, feature_spec: FeatureSpec = FeatureSpec()) -> P
 
 def fit_random_forest(train: DataFrame, num_trees: int = 50, max_depth: int = 10, min_leaf: int = 5,
                       feature_spec: FeatureSpec = FeatureSpec()) -> PriceModel:
+    """Bagged regression trees; every feature is a split candidate at every node."""
+    start = time.perf_counter()
+    parts = [Fit(max_depth, min_leaf, min(TREES_PER_TASK, num_trees - first), first) for first in range(0, num_trees, TREES_PER_TASK)]
     params = {"num_trees": num_trees, "max_depth": max_depth, "min_leaf": min_leaf}
-    return fit_price_model("Random Forest", forest_regressor(num_trees, max_depth, min_leaf), train,
-                           feature_spec, params=params)
+    return PriceModel("Random Forest", TreeFeatures(feature_spec), fit_trees(train, feature_spec, parts), params, time.perf_counter() - start)
 
 
 def fit_gradient_boosting(train: DataFrame, num_trees: int = 50, max_depth: int = 7, learning_rate: float = 0.2,
                           feature_spec: FeatureSpec = FeatureSpec()) -> PriceModel:
+    """Squared-error boosted trees: each is fitted to what the ones before it leave over."""
+    start = time.perf_counter()
+    model = fit_trees(train, feature_spec, [Fit(max_depth, 1, num_trees, rate=learning_rate)])
     params = {"num_trees": num_trees, "max_depth": max_depth, "learning_rate": learning_rate}
-    return fit_price_model("Gradient Boosting", boosting_regressor(num_trees, max_depth, learning_rate), train,
-                           feature_spec, params=params)
+    return PriceModel("Gradient Boosting", TreeFeatures(feature_spec), model, params, time.perf_counter() - start)

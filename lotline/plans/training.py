@@ -10,19 +10,24 @@ refresh reuse one search instead of repeating it.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import logging
 import threading
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.models.features import FeatureEncoding, FeatureSpec, fit_encoding
+from lotline.models.features import FeatureSpec, fit_encoding
+from lotline.models.growing import TreeModel
 from lotline.models.regressors import (
     PriceModel,
+    TreeFeatures,
     fit_gradient_boosting as _fit_gradient_boosting,
     fit_linear,
     fit_random_forest as _fit_random_forest,
 )
+from lotline.models.trees import Tree
 from lotline.models.tuning import BOOSTING_GRID, FOREST_GRID, SearchResult, tune_boosting, tune_forest
 from lotline.operators.diagnostics import prediction_summary, regression_metric_aggs
 from lotline.operators.sampling import hash_fold
@@ -119,19 +124,18 @@ def tune_gradient_boosting(spark: SparkSession, data_dir: str, store: LayerStore
     return result.scores
 
 
-def save_model(model: PriceModel, store: LayerStore, name: str) -> str:
-    """Store the MLlib model and its encoding parameters under the layer store."""
-    import json
+TREE_PARTS = {"feature": "int32", "low": "float64", "high": "float64", "left": "int32", "mean": "float64"}
+
 
-    path = store.path(f"models/{name}")
-    model.model.write().overwrite().save(f"{path}/mllib")
-    spec = model.encoding.spec
-    params = {"name": model.name, "params": model.params, "categorical": spec.categorical, "numeric": spec.numeric,
-              "target": spec.target, "vocab": model.encoding.vocab,
-              "mean": model.encoding.mean, "std": model.encoding.std, "drop_first": model.encoding.drop_first}
-    store.spark.createDataFrame([(json.dumps(params),)], "encoding string") \
-        .write.mode("overwrite").json(f"{path}/encoding")
-    return path
+def save_model(model: PriceModel, store: LayerStore, name: str) -> str:
+    """Store a tree model under the layer store: its trees as a table, everything else as JSON."""
+    trees = [(k, *(getattr(tree, part).astype(kind).tobytes() for part, kind in TREE_PARTS.items())) for k, tree in enumerate(model.model.trees)]
+    store.write(store.spark.createDataFrame(trees, "tree int, " + ", ".join(f"{part} binary" for part in TREE_PARTS)), f"models/{name}/trees")
+    spec, fitted = model.encoding.spec, model.model
+    params = {"name": model.name, "params": model.params, "categorical": spec.categorical, "numeric": spec.numeric, "target": spec.target,
+              "means": fitted.means, "depth": fitted.depth, "base": fitted.base, "rate": fitted.rate, "n_trees": len(trees)}
+    store.write(store.spark.createDataFrame([(json.dumps(params),)], "settings string"), f"models/{name}/settings")
+    return store.path(f"models/{name}")
 
 
 def compare_models(models: list[PriceModel], test: DataFrame, seconds: dict[str, float]) -> DataFrame:
@@ -195,18 +199,14 @@ def best_model(spark: SparkSession, data_dir: str, forest_grid: dict | None = No
 
 def load_model(store: LayerStore, name: str) -> PriceModel:
     """A tree model that ``save_model`` stored, ready to predict; fails if it is missing or incomplete."""
-    import json
-
-    from pyspark.ml.util import DefaultParamsReader
-
-    path = store.path(f"models/{name}")
-    row = store.spark.read.schema("encoding string").json(f"{path}/encoding").first()
-    if row is None:
-        raise ValueError(f"the model in {path} has no encoding")
-    saved = json.loads(row["encoding"])
+    saved = json.loads(store.read(f"models/{name}/settings").first()["settings"])
+    rows = sorted(store.read(f"models/{name}/trees").collect(), key=lambda row: row["tree"])
+    if len(rows) != saved["n_trees"]:
+        raise ValueError(f"the model in {store.path(f'models/{name}')} has {len(rows)} of {saved['n_trees']} trees")
+    trees = [Tree(*(np.frombuffer(row[part], kind) for part, kind in TREE_PARTS.items())) for row in rows]
     features = FeatureSpec(tuple(saved["categorical"]), tuple(saved["numeric"]), saved["target"])
-    encoding = FeatureEncoding(features, saved["vocab"], saved["mean"], saved["std"], saved["drop_first"])
-    return PriceModel(saved["name"], encoding, DefaultParamsReader.loadParamsInstance(f"{path}/mllib", store.spark), saved["params"])
+    fitted = TreeModel(len(features.categorical), saved["means"], trees, saved["depth"], saved["base"], saved["rate"])
+    return PriceModel(saved["name"], TreeFeatures(features), fitted, saved["params"])
 
 
 SCORING_PARAMS = {"num_trees": 100, "max_depth": 10, "min_leaf": 5}

@@ -90,7 +90,7 @@ def test_ensembles_are_bounded_repeatable_and_beat_make_mean(spark, sf_small, go
 def test_boosting_search_reads_every_tree_count(spark, gold_small):
     train = with_folds(gold_small.filter("split = 'train'"))
     grid = {"num_trees": [3, 6], "max_depth": [2], "learning_rate": [0.2]}
-    result = tune_boosting(train, grid=grid, parallelism=2)
+    result = tune_boosting(train, grid=grid)
     rows = result.scores.collect()
     assert len(rows) == 2 and sum(r.is_best for r in rows) == 1
     assert all(r.mean_cv_rmse > 0 and math.isfinite(r.mean_cv_rmse) for r in rows)
