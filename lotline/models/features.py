@@ -1,22 +1,21 @@
 """Model input vectors: one-hot categories and standardised numbers.
 
-Encoding parameters (each categorical's training vocabulary, each numeric's
-training mean and population deviation) are fitted with two aggregations on
-the training rows; only those parameters reach the driver. Vectors are then
-built with native array expressions, so encoding stays inside generated code
-and scales with the rows.
+The values of the categorical columns in the training rows form a stored
+dictionary, which gives each value its slot. Rows are joined with it, so no
+list of values passes through the driver or a plan, and a column may have
+millions of them. Only the numbers' means and deviations reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.operators.ranking import number_rows
 from lotline.plans import spec
+from lotline.sources.tables import materialize
 
 
 @dataclass(frozen=True)
@@ -28,67 +27,63 @@ class FeatureSpec:
 
 @dataclass
 class FeatureEncoding:
-    """Fitted encoding: vocabularies (code-point order), means and population deviations."""
+    """Fitted encoding: slots of values by column and code point, then one slot for each number."""
 
     spec: FeatureSpec
-    vocab: dict[str, list[str]]
+    dictionary: DataFrame      # feature (place in the spec), value, slot from 0
+    n_values: int
     mean: dict[str, float | None]
     std: dict[str, float | None]
-    drop_first: bool = False
-    slots: list[str] = field(default_factory=list)
 
+    @property
     def size(self) -> int:
-        return sum(len(self._kept(c)) for c in self.spec.categorical) + len(self.spec.numeric)
-
-    def _kept(self, c: str) -> list[str]:
-        values = self.vocab[c]
-        return values[1:] if self.drop_first else values
-
-    def one_hot(self, c: str) -> Column:
-        kept = self._kept(c)
-        if not kept:
-            return F.array().cast("array<double>")
-        pos = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in kept]), F.col(c)), F.lit(0))
-        return F.transform(F.sequence(F.lit(1), F.lit(len(kept))),
-                           lambda i: F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0)))
+        return self.n_values + len(self.spec.numeric)
 
     def scaled(self, c: str) -> Column:
         mean, std = self.mean[c], self.std[c]
         x = F.col(c).cast("double")
-        if mean is None or not std:
-            value = F.lit(0.0)
-        else:
-            value = (x - F.lit(mean)) / F.lit(std)
+        value = F.lit(0.0) if mean is None or not std else (x - F.lit(mean)) / F.lit(std)
         # A missing number takes the training mean, i.e. 0 after centring.
         return F.coalesce(F.when(x.isNotNull() & ~F.isnan(x), value), F.lit(0.0))
 
-    def features_array(self) -> Column:
-        parts = [self.one_hot(c) for c in self.spec.categorical]
-        parts.append(F.array(*[self.scaled(c) for c in self.spec.numeric]))
-        return F.concat(*parts)
-
-    def transform(self, df: DataFrame, out: str = "features", as_vector: bool = False) -> DataFrame:
-        arr = self.features_array()
-        return df.withColumn(out, array_to_vector(arr) if as_vector else arr)
+    def transform(self, df: DataFrame, out: str = "features", sparse: bool = False) -> DataFrame:
+        """``df`` with the column ``out``: all slots as an array or, if ``sparse``, places (``at``) and their ``value``.
+
+        A category without a slot is all zeros; a sparse row gives it the
+        place after the last slot.
+        """
+        slots = [f"__slot_{k}" for k in range(len(self.spec.categorical))]
+        joined = df
+        for k, c in enumerate(self.spec.categorical):
+            values = self.dictionary.filter(F.col("feature") == k).select(F.col("value").alias(f"__value_{k}"), F.col("slot").alias(slots[k]))
+            joined = joined.join(values, joined[c] == values[f"__value_{k}"], "left")
+        numbers = F.array(*[self.scaled(c) for c in self.spec.numeric]).cast("array<double>")
+        if sparse:
+            known = [F.coalesce(F.col(slot), F.lit(self.size)).cast("int") for slot in slots]
+            at = F.array(*known, *[F.lit(self.n_values + k) for k in range(len(self.spec.numeric))])
+            encoded = F.struct(at.alias("at"), F.concat(F.array_repeat(F.lit(1.0), len(slots)), numbers).alias("value"))
+        else:
+            taken = F.array(*slots).cast("array<long>")
+            places = F.sequence(F.lit(0), F.lit(self.n_values - 1)) if self.n_values else F.array().cast("array<int>")
+            hot = F.transform(places, lambda k: F.when(F.coalesce(F.array_contains(taken, k.cast("long")), F.lit(False)), 1.0).otherwise(0.0))
+            encoded = F.concat(hot, numbers)
+        return joined.select(*[df[c] for c in df.columns if c != out], encoded.alias(out))
 
 
 def fit_encoding(train: DataFrame, feature_spec: FeatureSpec = FeatureSpec(), drop_first: bool = False) -> FeatureEncoding:
-    """Fit vocabularies and scaling statistics on ``train`` rows.
-
-    Each vocabulary is the sorted distinct values of a categorical column
-    (its size is the column's cardinality, not the row count); the numeric
-    statistics are one aggregation.
-    """
-    vocab_cols = [F.sort_array(F.collect_set(F.col(c))).alias(c) for c in feature_spec.categorical]
-    stats_cols = []
+    """Fit slots and scaling statistics on ``train`` rows; ``drop_first`` leaves out each column's first value."""
+    stats = [F.lit(0).alias("none")]
     for c in feature_spec.numeric:
         x = F.col(c).cast("double")
         valid = F.when(x.isNotNull() & ~F.isnan(x), x)
-        stats_cols += [F.avg(valid).alias(f"mean_{c}"), F.stddev_pop(valid).alias(f"std_{c}")]
-    row = train.agg(*vocab_cols, *stats_cols).first()
-    vocab = {c: list(row[c] or []) for c in feature_spec.categorical}
-    mean = {c: row[f"mean_{c}"] for c in feature_spec.numeric}
-    std = {c: row[f"std_{c}"] for c in feature_spec.numeric}
-    enc = FeatureEncoding(feature_spec, vocab, mean, std, drop_first)
-    enc.slots = [f"{c}={v}" for c in feature_spec.categorical for v in enc._kept(c)] + list(feature_spec.numeric)
-    return enc
+        stats += [F.avg(valid).alias(f"mean_{c}"), F.stddev_pop(valid).alias(f"std_{c}")]
+    row = train.agg(*stats).first()
+
+    pairs = F.array(*[F.struct(F.lit(k).alias("feature"), F.col(c).cast("string").alias("value")) for k, c in enumerate(feature_spec.categorical)])
+    values = train.select(F.inline(pairs)).filter("value IS NOT NULL").distinct()
+    if drop_first:
+        values = values.join(values.groupBy("feature").agg(F.min("value").alias("first")), "feature").filter("value != first").drop("first")
+    numbered = number_rows(values, [F.col("feature"), F.col("value")], "place")
+    dictionary = materialize(numbered.select("feature", "value", F.col("place").alias("slot")), "feature-slots")
+    return FeatureEncoding(feature_spec, dictionary, dictionary.count(), {c: row[f"mean_{c}"] for c in feature_spec.numeric},
+                           {c: row[f"std_{c}"] for c in feature_spec.numeric})

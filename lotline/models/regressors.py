@@ -7,17 +7,17 @@ exactly the preprocessing the model was trained with.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.models.features import FeatureEncoding, FeatureSpec, fit_encoding
 from lotline.models.growing import Fit, feature_values, fit_trees
+from lotline.sources.tables import materialize
 
 
 @dataclass
@@ -30,7 +30,7 @@ class PriceModel:
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """Score rows: encode, predict, and drop the feature vector."""
-        feats = self.encoding.transform(df, "__features", as_vector=True)
+        feats = self.encoding.transform(df, "__features", sparse=True)
         self.model.setFeaturesCol("__features").setPredictionCol(out)
         return self.model.transform(feats).drop("__features")
 
@@ -40,11 +40,6 @@ class PriceModel:
         return f"{self.name}[{settings}]" if settings else self.name
 
 
-def _prepared(train: DataFrame, enc: FeatureEncoding, target: str) -> DataFrame:
-    return enc.transform(train, "features", as_vector=True).select(
-        "features", F.col(target).cast("double").alias("label"))
-
-
 def arranged(train: DataFrame, feature_spec: FeatureSpec) -> DataFrame:
     """``train`` in partitions and an order that depend on its values alone.
 
@@ -59,7 +54,9 @@ def arranged(train: DataFrame, feature_spec: FeatureSpec) -> DataFrame:
 
 
 ROWS_PER_TASK = 50_000
-MAX_LINEAR_FEATURES = 5_000
+#: Up to here the sums of products of all pairs of features are solved at once.
+PAIRED_FEATURES = 4_000
+TOLERANCE = 1e-10
 
 
 class LeastSquares:
@@ -67,29 +64,80 @@ class LeastSquares:
 
     Tasks sum the products of all pairs of columns over their rows. The system
     of these sums has one row for each feature, whatever the number of rows,
-    and is solved on the driver.
+    and is solved on the driver. With more features than ``paired`` the system
+    is not written down: conjugate gradients multiply by it in passes over the
+    rows, starting from zero, which leads to the same solution.
     """
 
+    def __init__(self, size: int, paired: int = PAIRED_FEATURES) -> None:
+        self.size, self.paired = size, paired
+
     def fit(self, data: DataFrame) -> LinearModel:
-        def products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = 0.0
-            for frame in frames:
-                rows = np.column_stack([np.ones(len(frame)), np.stack(frame["x"]), frame["label"]]) if len(frame) else np.zeros((0, 0))
-                total = total + rows.T @ rows if rows.size else total
-            if np.ndim(total):
-                yield pd.DataFrame({"i": range(len(total)), "products": list(total)})
-
-        sums = (data.select(vector_to_array("features").alias("x"), "label").mapInPandas(products, "i int, products array<double>")
-                .select("i", F.posexplode("products").alias("j", "product")).groupBy("i", "j").agg(F.sum("product").alias("product")))
-        size = data.select(F.size(vector_to_array("features"))).first()
-        if size is None:
+        """``data`` has sparse ``features`` (``at``, ``value``) and a ``label``."""
+        rows = data.select(F.col("features.at").alias("at"), F.col("features.value").alias("value"), "label")
+        if rows.isEmpty():
             raise ValueError("no rows to fit a linear model on")
-        if size[0] > MAX_LINEAR_FEATURES:
-            raise ValueError(f"{size[0]} features; the exact solver takes at most {MAX_LINEAR_FEATURES}")
-        entries, system = sums.toPandas(), np.zeros((size[0] + 2, size[0] + 2))
-        system[entries["i"], entries["j"]] = entries["product"]
-        solution = np.linalg.pinv(system[:-1, :-1], rcond=1e-11, hermitian=True) @ system[:-1, -1]
-        return LinearModel(float(solution[0]), solution[1:].tolist())
+        solution = self._solved(rows) if self.size <= self.paired else self._approached(rows)
+        return LinearModel(float(solution[0]), solution[1:])
+
+    def _sums(self, rows: DataFrame, of_rows: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> pd.DataFrame:
+        """The sum over all rows of a vector that ``of_rows`` makes of places, values and labels; only what is not zero."""
+        def partial_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = None
+            for frame in frames:
+                if len(frame):
+                    # The intercept takes place 0.
+                    ones = np.ones((len(frame), 1))
+                    at = np.hstack([0 * ones.astype(int), np.stack(frame["at"]) + 1])
+                    found = of_rows(at, np.hstack([ones, np.stack(frame["value"])]), frame["label"].to_numpy())
+                    total = found if total is None else total + found
+            if total is not None:
+                place = np.flatnonzero(total)
+                yield pd.DataFrame({"place": place, "total": total[place]})
+
+        return (rows.mapInPandas(partial_sums, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
+                .toPandas().sort_values("place"))
+
+    def _solved(self, rows: DataFrame) -> np.ndarray:
+        width = self.size + 3      # intercept, features, the place of unknown values, label
+
+        def products(at: np.ndarray, value: np.ndarray, label: np.ndarray) -> np.ndarray:
+            dense = np.zeros((len(at), width))
+            dense[np.arange(len(at))[:, None], at] = value
+            dense[:, -2], dense[:, -1] = 0.0, label
+            return (dense.T @ dense).ravel()
+
+        sums, system = self._sums(rows, products), np.zeros(width * width)
+        system[sums["place"]] = sums["total"]
+        system = system.reshape(width, width)
+        return np.linalg.pinv(system[:-2, :-2], rcond=1e-11, hermitian=True) @ system[:-2, -1]
+
+    def _approached(self, rows: DataFrame) -> np.ndarray:
+        size = self.size + 2
+        context = rows.sparkSession.sparkContext
+
+        def spread(at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            return np.bincount(at.ravel(), weights.ravel(), size)
+
+        def summed(of_rows: Callable) -> np.ndarray:
+            sums, total = self._sums(rows, of_rows), np.zeros(size)
+            total[sums["place"]] = sums["total"]
+            total[-1] = 0.0      # unknown values have no coefficient
+            return total
+
+        left = summed(lambda at, value, label: spread(at, value * label[:, None]))
+        solution, direction, error = np.zeros(size), left, left @ left
+        enough = TOLERANCE**2 * error
+        for _ in range(2 * size):
+            if error <= enough:
+                break
+            sent = context.broadcast(direction)
+            product = summed(lambda at, value, label: spread(at, value * (value * sent.value[at]).sum(axis=1, keepdims=True)))
+            step = error / (direction @ product)
+            solution, left = solution + step * direction, left - step * product
+            before, error = error, left @ left
+            direction = left + error / before * direction
+        return solution[:-1]
 
 
 @dataclass
@@ -97,7 +145,7 @@ class LinearModel:
     """A fitted linear model with the calls of an MLlib model that ``PriceModel`` uses."""
 
     intercept: float
-    coefficients: list[float]
+    coefficients: np.ndarray
     features_col: str = "features"
     prediction_col: str = "prediction"
 
@@ -110,8 +158,14 @@ class LinearModel:
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
-        terms = F.zip_with(vector_to_array(self.features_col), F.array(*map(F.lit, self.coefficients)), lambda x, c: x * c)
-        return df.withColumn(self.prediction_col, F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term))
+        sent = df.sparkSession.sparkContext.broadcast((self.intercept, np.append(self.coefficients, 0.0)))
+
+        @F.pandas_udf("double")
+        def priced(at: pd.Series, value: pd.Series) -> pd.Series:
+            intercept, coefficients = sent.value
+            return pd.Series(intercept + (coefficients[np.stack(at)] * np.stack(value)).sum(axis=1) if len(at) else np.zeros(0))
+
+        return df.withColumn(self.prediction_col, priced(f"{self.features_col}.at", f"{self.features_col}.value"))
 
 
 @dataclass
@@ -120,29 +174,20 @@ class TreeFeatures:
 
     spec: FeatureSpec
 
-    def transform(self, df: DataFrame, out: str = "features", as_vector: bool = False) -> DataFrame:
+    def transform(self, df: DataFrame, out: str = "features", sparse: bool = False) -> DataFrame:
         return df.withColumn(out, feature_values(self.spec))
 
 
 TREES_PER_TASK = 10
 
 
-def fit_price_model(name: str, estimator, train: DataFrame, feature_spec: FeatureSpec = FeatureSpec(),
-                    drop_first: bool = False, params: dict | None = None) -> PriceModel:
-    """Fit the encoding and the estimator on ``train``; time the whole fit."""
-    start = time.perf_counter()
-    enc = fit_encoding(train, feature_spec, drop_first)
-    data = _prepared(arranged(train, feature_spec), enc, feature_spec.target).cache()
-    try:
-        model = estimator.fit(data)
-    finally:
-        data.unpersist()
-    return PriceModel(name, enc, model, params or {}, time.perf_counter() - start)
-
-
 def fit_linear(train: DataFrame, feature_spec: FeatureSpec = FeatureSpec()) -> PriceModel:
     """OLS; each categorical's first training value is the reference level (no slot)."""
-    return fit_price_model("Linear Regression", LeastSquares(), train, feature_spec, drop_first=True)
+    start = time.perf_counter()
+    encoding = fit_encoding(train, feature_spec, drop_first=True)
+    data = encoding.transform(arranged(train, feature_spec), sparse=True).select("features", F.col(feature_spec.target).cast("double").alias("label"))
+    model = LeastSquares(encoding.size).fit(materialize(data.filter("label IS NOT NULL"), "linear-rows"))
+    return PriceModel("Linear Regression", encoding, model, {}, time.perf_counter() - start)
 
 
 def fit_random_forest(train: DataFrame, num_trees: int = 50, max_depth: int = 10, min_leaf: int = 5,

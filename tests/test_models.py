@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.models.features import FeatureSpec, fit_encoding
-from lotline.models.regressors import fit_gradient_boosting, fit_linear, fit_random_forest
+from lotline.models.regressors import LeastSquares, fit_gradient_boosting, fit_linear, fit_random_forest
 from lotline.models.tuning import tune_boosting
 from lotline.plans.gold import gold_of
 from lotline.plans.predictions import compare_baselines
@@ -61,6 +61,29 @@ def test_linear_is_exact_on_dependent_columns(spark, sf_mid):
     assert np.allclose([r.prediction for r in found], design(found) @ beta, rtol=1e-6)
 
 
+def test_many_features_give_the_same_solution(spark):
+    # Made-up rows whose two categories say the same, so many solutions fit equally well.
+    rng = np.random.default_rng(4)
+    spec = FeatureSpec(categorical=("c", "d"), numeric=("x",), target="y")
+    rows = [(f"v{k % 23}", f"w{k % 23}", float(rng.normal()), float(k % 23 * 10 + rng.normal())) for k in range(400)]
+    df = spark.createDataFrame(rows, "c string, d string, x double, y double")
+    encoding = fit_encoding(df, spec)
+    data = encoding.transform(df, sparse=True).selectExpr("features", "y AS label")
+    paired, passes = LeastSquares(encoding.size).fit(data), LeastSquares(encoding.size, paired=0).fit(data)
+    assert np.allclose(paired.coefficients, passes.coefficients, atol=1e-6) and paired.intercept == pytest.approx(passes.intercept)
+
+
+def test_a_column_with_very_many_values_is_encoded(spark):
+    df = spark.range(300_000).selectExpr("concat('v', id) AS c", "CAST(id AS double) AS x", "1.0D AS y")
+    encoding = fit_encoding(df, SMALL)
+    assert encoding.size == 300_001
+    places = encoding.transform(df, sparse=True).selectExpr("c", "features.at[0] AS at")
+    assert places.agg(F.count_distinct("at"), F.min("at"), F.max("at")).first() == (300_000, 0, 299_999)
+    assert [r.at for r in places.filter("c IN ('v0', 'v1', 'v10', 'v99999')").orderBy("c").collect()] == [0, 1, 2, 299_999]
+    unseen = encoding.transform(spark.createDataFrame([("z", 1.0), (None, 1.0)], "c string, x double"), sparse=True)
+    assert [r.features.at[0] for r in unseen.collect()] == [300_001, 300_001]
+
+
 @pytest.fixture(scope="module")
 def gold_small(spark, sf_small):
     return gold_of(spark, sf_small)
