@@ -6,7 +6,8 @@ windows are laid where shared shingles line up. Each gets a 64-bit SimHash.
 Fingerprints are cut into one block more than the radius has bits: two of them
 within the radius agree in a whole block, so a join on blocks misses none.
 Candidates are then confirmed by the exact similarity of their shingles,
-counted with repeats.
+counted with repeats. Items too short for a shingle are found as exact runs of
+words instead.
 
 Everything runs as DataFrame expressions.
 """
@@ -21,14 +22,18 @@ from lotline.sources.tables import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: Windows of similarity 0.8 differ in 10 of 64 bits on average, with a deviation of 3.
-RADIUS = 20
+#: Windows of similarity 0.8 differ in 10 of 64 bits on average, with a deviation of 3: this is 5 deviations away.
+RADIUS = 25
 MAX_BROADCAST_SHINGLES = 1_000_000
 
 
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), SPACES), "")
+
+
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Hashes of all runs of ``size`` words, in order and in lower case; a shorter text is one run, none if it has no word."""
-    words = F.array_remove(F.split(F.lower(text), SPACES), "")
+    words = words_of(text)
 
     def hashed(words: Column) -> Column:
         run = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))), lambda at: F.xxhash64(F.slice(words, at, size)))
@@ -69,34 +74,56 @@ def find_items(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
 
     ``first_word`` is where the most similar window starts, counted from 0;
     of equals the first. Case does not matter. Null and blank texts match
-    nothing. An item listed twice counts once, by its smallest text.
+    nothing. Items that share an ``item_id``, or have none, are one item with
+    several texts: each is searched for, and the best match counts.
     """
-    items = items.groupBy("item_id").agg(F.min("text").alias("text")).select("item_id", shingles(F.col("text")).alias("item")).filter(F.size("item") > 0)
+    texts = items.select("item_id", "text", F.size(words_of(F.col("text"))).alias("n_words"), F.xxhash64(F.lower("text")).alias("item_key")).filter("n_words > 0")
+    texts = materialize(texts, "item-texts")
+    found = (_similar(docs, texts.filter(F.col("n_words") >= SHINGLE_WORDS), min_similarity, radius)
+             .union(_short(docs, texts.filter(F.col("n_words") < SHINGLE_WORDS))))
+    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before")))
+    return (found.join(texts.select("item_key", "item_id").distinct(), "item_key").groupBy("doc_id", "item_id").agg(best.alias("best"))
+            .select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), F.col("best.similarity").alias("similarity")))
+
+
+def _short(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where documents have all words of an item in a row, for items with fewer words than a shingle."""
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_key long, first_word int, similarity double")
+    for row in items.select("n_words").distinct().collect():
+        size = row["n_words"]
+        runs = docs.select("doc_id", F.posexplode(shingles(F.col("text"), size)).alias("first_word", "run"))
+        wanted = items.filter(F.col("n_words") == size).select("item_key", shingles(F.col("text"), size)[0].alias("run")).distinct()
+        found = found.union(runs.join(wanted, "run").groupBy("doc_id", "item_key").agg(F.min("first_word").alias("first_word"))
+                            .withColumn("similarity", F.lit(1.0)))
+    return found
+
+
+def _similar(docs: DataFrame, items: DataFrame, min_similarity: float, radius: int) -> DataFrame:
+    """Windows of documents that are similar enough to an item: ``doc_id``, ``item_key``, ``first_word``, ``similarity``."""
+    items = items.groupBy("item_key").agg(F.min("text").alias("text")).select("item_key", shingles(F.col("text")).alias("item"))
     items = materialize(items.withColumn("item_bits", simhash(F.col("item"))), "items")
-    anchors = items.select("item_id", F.posexplode("item").alias("offset", "shingle"))
+    anchors = items.select("item_key", F.posexplode("item").alias("offset", "shingle"))
     if anchors.count() <= MAX_BROADCAST_SHINGLES:
         anchors = F.broadcast(anchors)
     places = (docs.select("doc_id", F.posexplode(shingles(F.col("text"))).alias("place", "shingle")).join(anchors, "shingle")
-              .select("doc_id", "item_id", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("first_word")).distinct())
-    places = materialize(places.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "first_word")).alias("places")), "places")
+              .select("doc_id", "item_key", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("first_word")).distinct())
+    places = materialize(places.groupBy("doc_id").agg(F.collect_list(F.struct("item_key", "first_word")).alias("places")), "places")
 
-    sizes = items.select("item_id", F.size("item").alias("item_size"))
+    sizes = items.select("item_key", F.size("item").alias("item_size"))
     windows = (docs.select("doc_id", "text").join(places, "doc_id")
                .select("doc_id", shingles(F.col("text")).alias("hashes"), "places")
                .select("doc_id", "hashes", F.explode("places").alias("at")).select("doc_id", "hashes", "at.*")
-               .join(sizes, "item_id")
-               .select("doc_id", "item_id", "first_word", F.slice("hashes", F.col("first_word") + 1, F.col("item_size")).alias("window")))
+               .join(sizes, "item_key")
+               .select("doc_id", "item_key", "first_word", F.slice("hashes", F.col("first_word") + 1, F.col("item_size")).alias("window")))
     windows = materialize(windows.withColumn("bits", simhash(F.col("window"))), "windows")
 
-    index = items.select("item_id", "item_bits", F.explode(blocks(F.col("item_bits"), radius)).alias("key"))
-    near = (windows.select("doc_id", "item_id", "first_word", "bits", F.explode(blocks(F.col("bits"), radius)).alias("key"))
-            .join(index, ["item_id", "key"]).filter(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= radius)
-            .select("doc_id", "item_id", "first_word").distinct())
-    confirmed = (windows.join(near, ["doc_id", "item_id", "first_word"]).join(items.select("item_id", "item"), "item_id")
+    index = items.select("item_key", "item_bits", F.explode(blocks(F.col("item_bits"), radius)).alias("key"))
+    near = (windows.select("doc_id", "item_key", "first_word", "bits", F.explode(blocks(F.col("bits"), radius)).alias("key"))
+            .join(index, ["item_key", "key"]).filter(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= radius)
+            .select("doc_id", "item_key", "first_word").distinct())
+    confirmed = (windows.join(near, ["doc_id", "item_key", "first_word"]).join(items.select("item_key", "item"), "item_key")
                  .withColumn("similarity", similarity(F.col("window"), F.col("item"))).filter(F.col("similarity") >= min_similarity))
-    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before")))
-    return (confirmed.groupBy("doc_id", "item_id").agg(best.alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), F.col("best.similarity").alias("similarity")))
+    return confirmed.select("doc_id", "item_key", "first_word", "similarity")
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:

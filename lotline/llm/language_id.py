@@ -23,7 +23,6 @@ SEGMENT_BYTES = 128
 SEGMENTS_AT_ONCE = 2048
 HIDDEN = 8
 WINDOWS_PER_LANGUAGE = 500
-MAX_LANGUAGES = 200
 STEPS = 400
 BATCH = 64
 
@@ -152,15 +151,15 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def train(labelled: DataFrame, windows_per_language: int = WINDOWS_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES) -> ByteTagger | None:
+def train(labelled: DataFrame, windows_per_language: int = WINDOWS_PER_LANGUAGE) -> ByteTagger | None:
     """Train on ``doc_id``, ``text`` and ``lang`` rows; None if no text with letters has a language.
 
-    About ``windows_per_language`` texts of each language (the
-    ``max_languages`` most common ones) give one window of text each, from a
-    place that a hash picks, so no part of a text is preferred.
+    About ``windows_per_language`` texts of each language give one window of
+    text each, from a place that a hash picks, so no part of a text is
+    preferred. Every language is learned, however rare.
     """
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = labelled.groupBy("lang").count().orderBy("lang").collect()
     if not counts:
         return None
     share = F.element_at(F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], windows_per_language / row["count"]))), F.col("lang"))

@@ -173,6 +173,37 @@ def test_benchmark_items_are_found(spark, sf_mid):
     assert {(r["doc_id"], r["item_id"]) for r in found} == want and all(r["similarity"] >= 0.8 for r in found)
 
 
+def test_found_items_match_a_search_of_every_window(spark):
+    # Made-up words: copies of items with some words changed, short items, items that share an id or have none.
+    rng = np.random.default_rng(8)
+
+    def words(n):
+        return [f"w{k}" for k in rng.integers(0, 400, n)]
+
+    items = [(k // 2, words(int(rng.integers(5, 70)))) for k in range(40)] + [(None, words(30)), (50, words(2)), (50, words(4)), (51, words(1))]
+    docs = []
+    for k in range(300):
+        copy = list(items[rng.integers(len(items))][1])
+        for at in rng.integers(0, len(copy), rng.integers(0, 4)) if len(copy) > 20 else []:
+            copy[at] = "changed"
+        docs.append((k, words(20) + copy + words(int(rng.integers(0, 30)))))
+
+    def similar(a, b):
+        both = Counter(a) & Counter(b)
+        return sum(both.values()) / (len(a) + len(b) - sum(both.values()))
+
+    expected = set()
+    for doc, text in docs:
+        for item, wanted in items:
+            size = min(5, len(wanted))
+            runs, item_runs = (list(zip(*(x[j:] for j in range(size)))) for x in (text, wanted))
+            if any(similar(runs[at:at + len(item_runs)], item_runs) >= 0.8 for at in range(len(runs))):
+                expected.add((doc, item))
+    found = decontamination.find_items(spark.createDataFrame([(k, " ".join(w)) for k, w in docs], "doc_id long, text string"),
+                                       spark.createDataFrame([(k, " ".join(w)) for k, w in items], "item_id long, text string"))
+    assert len(expected) > 150 and {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 def test_changed_item_counts_while_it_is_similar(spark):
     words = [f"w{k}" for k in range(60)]
     near, far = words.copy(), words.copy()
