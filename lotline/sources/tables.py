@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.session import dataset_tag
+from lotline.session import checkpoint_root, dataset_tag
 
 
 @dataclass
@@ -46,16 +46,21 @@ class LayerStore:
         """The newest complete version of a table."""
         return self.spark.read.format(self.fmt).load(self.folder(name))
 
+    def folders(self, name: str) -> list[str]:
+        """Where the complete versions of a table lie, oldest first."""
+        # Spark marks a finished write with a _SUCCESS file.
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
+        return sorted(status.getPath().getParent().toString() for status in found or [])
+
     def folder(self, name: str) -> str:
         """Where the newest complete version of a table lies."""
         if self.fmt == "delta":
             return self.path(name)
-        # Spark marks a finished write with a _SUCCESS file.
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/_SUCCESS")
-        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
+        found = self.folders(name)
         if not found:
             raise FileNotFoundError(f"table {name} has not been written to {self.root}")
-        return max(status.getPath().getParent().toString() for status in found)
+        return found[-1]
 
     def count(self, name: str) -> int:
         """Row count of the stored table (a metadata-assisted count, not a collect)."""
@@ -92,10 +97,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     table rather than from the raw input. Every call writes to a new folder
     of its own; nothing existing is overwritten or removed.
     """
-    import uuid
-
-    from lotline.session import checkpoint_root
-
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/lotline-tables/{uuid.uuid4().hex}/{name}"
     df.write.parquet(path)

@@ -102,3 +102,28 @@ def test_merging_in_any_order_gives_one_table(spark, odd_dir):
     for first, second in [(early, late), (late, early), (listings, early)]:
         merged = feeds.merge_delivery(feeds.merge_delivery(None, first), second)
         assert merged.count() == at_once.count() and merged.exceptAll(at_once).isEmpty()
+
+
+def test_a_delivery_adds_a_part_and_leaves_the_rest(spark, sf_small, tmp_path):
+    listings = read_listings(spark, sf_small).cache()
+    files = [r[0] for r in listings.select("source_file").distinct().orderBy("source_file").collect()]
+    one, rest = listings.filter(F.col("source_file") == files[40]), listings.filter(F.col("source_file") != files[40])
+    ads = feeds.CurrentAds(LayerStore(spark, str(tmp_path)))
+    ads.start(rest)
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    ads.merge(one)
+    after = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    added = spark.read.parquet(*ads.parts())
+    assert before.items() <= after.items() and added.count() == one.select("listing_id").distinct().count()
+    expected = feeds.merge_delivery(None, listings)
+
+    def is_current():
+        return ads.read().count() == expected.count() and ads.read().exceptAll(expected).isEmpty()
+
+    assert is_current()
+    with pytest.raises(Exception):
+        ads.merge(one.withColumn("Make", F.raise_error(F.lit("broken delivery")).cast("string")))
+    assert is_current() and len(ads.parts()) == 1
+    ads.merge(one)
+    ads.compact()
+    assert is_current() and ads.parts() == []
