@@ -37,23 +37,22 @@ ALIGNED = ("row long, a_id int, b_id int, links long, doc_id long, n_a long, n_b
 
 
 class TokenPair:
-    """Two tokenizers with the bytes that each of their ids stands for."""
+    """Two tokenizers with the number of bytes that each of their ids stands for."""
 
     def __init__(self, byte_level: str, pieces: str) -> None:
         self.a, self.b = TextEncoder(byte_level), piece_encoder(pieces)
         self.a.tokenizer.encode_special_tokens = True
-        letters = {chr(letter): byte for byte, letter in self.a.letters.items()}
         vocabulary = self.a.tokenizer.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        self.a_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for entry, k in vocabulary.items():
-            self.a_bytes[k] = bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode()
+            # In a byte-level vocabulary each character of an entry stands for one byte.
+            self.a_sizes[k] = len(entry)
         library = self.b.library
-        self.b_bytes = [bytes([int(library.id_to_piece(k)[3:-1], 16)]) if library.is_byte(k) else
-                        library.id_to_piece(k).replace(SPACE, " ").encode() for k in range(library.vocab_size())]
-        self.a_sizes, self.b_sizes = (np.array(list(map(len, entries))) for entries in (self.a_bytes, self.b_bytes))
-        digits = len(str(max(len(self.a_bytes), len(self.b_bytes))))
+        self.b_sizes = np.array([1 if library.is_byte(k) else len(library.id_to_piece(k).replace(SPACE, " ").encode())
+                                 for k in range(library.vocab_size())])
+        ids = max(len(self.a_sizes), len(self.b_sizes))
         # Every id as text with each mark that can follow it, padded with zero bytes.
-        numbers = np.arange(max(len(self.a_bytes), len(self.b_bytes))).astype(f"S{digits}")
+        numbers = np.arange(ids).astype(f"S{len(str(ids))}")
         self.written = np.stack([np.char.add(numbers, mark) for mark in (b",", b"|", b";")], axis=1)
 
     def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -62,9 +61,9 @@ class TokenPair:
         if not text:
             return none
         a, b = np.frombuffer(self.a.encode(" " + text), "<u4"), np.frombuffer(self.b.encode(text), "<u4")
-        data = b" " + text.encode()
-        same = (b"".join(map(self.a_bytes.__getitem__, a.tolist())) == data
-                and b"".join(map(self.b_bytes.__getitem__, b.tolist())) == data)
+        # Neither side loses a byte; the only change is that a mark for spaces in the text becomes a shorter space.
+        size = len(text.encode()) + 1
+        same = self.a_sizes[a].sum() == size == self.b_sizes[b].sum()
         return (a, b) if same else none
 
 
@@ -81,9 +80,9 @@ def _side(ids: list[np.ndarray], sizes: np.ndarray) -> pd.DataFrame:
 
 
 def _covering(tokens: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
-    """Each token with ``other_start``, the start of the other side's token that covers its first byte."""
-    other = other[["doc", "start"]].assign(other_start=other["start"], other_token=np.arange(len(other)))
-    return pd.merge_asof(tokens, other, on="start", by="doc")
+    """For each token, the other side's token that covers its first byte: its number (``other_token``) and start."""
+    merged = pd.merge_asof(tokens[["doc", "start"]], other[["doc", "start"]].assign(other_token=np.arange(len(other))), on="start", by="doc")
+    return merged.assign(other_start=other["start"].to_numpy()[merged["other_token"]])
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
