@@ -1,7 +1,7 @@
 """lotline: used-vehicle listing analytics on Apache Spark.
 
 The package turns raw marketplace listing feeds into clean bronze, silver and
-gold tables, derives model features, trains and tunes MLlib price models,
+gold tables, derives model features, trains and tunes price models,
 scores requests in batch and as a stream, and computes the diagnostic tables
 (profiles, distributions, error analyses) that a data team reads.
 

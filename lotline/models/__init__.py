@@ -1 +1 @@
-"""Model inputs, MLlib price regressors, tuning and scoring."""
+"""Model inputs, price regressors, tuning and scoring."""

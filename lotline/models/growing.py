@@ -259,7 +259,7 @@ def run_fits(shards: DataFrame, fits: list[Fit], scale_of: dict[int, Scale], n_c
 
 @dataclass
 class TreeModel:
-    """A fitted forest or boosted model with the calls of an MLlib model that ``PriceModel`` uses."""
+    """A fitted forest or boosted model with the calls that ``PriceModel`` makes."""
 
     n_categories: int
     means: list[float]

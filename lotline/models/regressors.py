@@ -142,7 +142,7 @@ class LeastSquares:
 
 @dataclass
 class LinearModel:
-    """A fitted linear model with the calls of an MLlib model that ``PriceModel`` uses."""
+    """A fitted linear model with the calls that ``PriceModel`` makes."""
 
     intercept: float
     coefficients: np.ndarray

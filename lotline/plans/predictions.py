@@ -3,7 +3,7 @@
 The make-mean predictor (mean training price of the same make, else the
 mean training price) gives exact, reproducible predictions, so every error
 table downstream can be checked value for value. The same diagnostics run on
-the predictions of the MLlib models in ``lotline.plans.training``.
+the predictions of the models in ``lotline.plans.training``.
 """
 
 from __future__ import annotations
