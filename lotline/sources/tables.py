@@ -62,6 +62,20 @@ class LayerStore:
             raise FileNotFoundError(f"table {name} has not been written to {self.root}")
         return found[-1]
 
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add a part to table ``name``; nothing that was written before is read or rewritten."""
+        self.write(df, f"{name}_added")
+
+    def parts(self, name: str) -> list[str]:
+        """Folders of the parts added since table ``name`` was last replaced. Folder names begin with the time of writing."""
+        base = self.folder(name).rsplit("/", 1)[-1]
+        return [folder for folder in self.folders(f"{name}_added") if folder.rsplit("/", 1)[-1] > base]
+
+    def read_with_parts(self, name: str) -> DataFrame:
+        """The rows of a table and of all parts added to it since."""
+        base, parts = self.read(name), self.parts(name)
+        return base.unionByName(self.spark.read.schema(base.schema).format(self.fmt).load(parts)) if parts else base
+
     def count(self, name: str) -> int:
         """Row count of the stored table (a metadata-assisted count, not a collect)."""
         return self.read(name).agg(F.count(F.lit(1))).first()[0]
