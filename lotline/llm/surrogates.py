@@ -58,9 +58,13 @@ def _named(titles: str) -> str:
 NUMBERS = "|".join([MAIL, IP, PHONE, CARD, TOKEN])
 PATTERN = "|".join([NUMBERS, _named(MALE_TITLES), _named(FEMALE_TITLES)])
 
-#: Texts without a digit, an @ or a form of address hold nothing to find; this is much faster to see.
-TITLED = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? (?:\p{{Lu}}|(?:{PARTICLES})[ '’])"
-HINT = f"[@0-9]|{TITLED}"
+#: Texts without a digit, an @ or a form of address hold nothing to find. Looking at first letters before whole titles makes this fast.
+INITIALS = "".join(sorted({title[0] for title in f"{MALE_TITLES}|{FEMALE_TITLES}".split("|")}))
+TITLED = rf"(?=[{INITIALS}])(?:{MALE_TITLES}|{FEMALE_TITLES})\.? (?:\p{{Lu}}|(?:{PARTICLES})[ '’])"
+HINT = "[@0-9]"
+
+#: Stands between the pieces of a text that is cut at its personal data. Texts get ESCAPED for START, so they never hold it.
+START, ESCAPED, CUT, GROUP = "\x01", "\x01\x02", "\x01\x03", "\x02"
 
 #: Where words of letters begin and end.
 WORD_EDGE = r"(?<=[\p{L}\p{M}])(?![\p{L}\p{M}])|(?<![\p{L}\p{M}])(?=[\p{L}\p{M}])"
@@ -70,28 +74,49 @@ LATIN = "ba be bi do du fa fe ga go ka ke la li mo na ra".split()
 CYRILLIC = "ба бе би до ду фа фе га го ка ке ла ли мо на ра".split()
 
 
-def entities(text: Column) -> Column:
-    """Array of structs (found, kind, entity) of all personal data in ``text``, in order.
+def personal(text: Column) -> Column:
+    """Whether ``text`` holds personal data; false for null."""
+    return F.coalesce(F.when(text.rlike(TITLED), text.rlike(PATTERN)).when(text.rlike(HINT), text.rlike(NUMBERS)), F.lit(False))
+
+
+def pieces(text: Column) -> Column:
+    """``text`` cut at its personal data: other text and personal data by turns, from other text to other text.
+
+    Behind each piece of personal data stand a man's and a woman's name, if it
+    is one, so a text is searched only once.
+    """
+    safe = F.replace(text, F.lit(START), F.lit(ESCAPED))
+    # Looking behind for forms of address is slow, so texts without one are spared it.
+    marked = (F.when(text.rlike(TITLED), F.regexp_replace(safe, PATTERN, f"{CUT}$0{GROUP}$1{GROUP}$2{CUT}"))
+              .otherwise(F.regexp_replace(safe, NUMBERS, f"{CUT}$0{GROUP}{GROUP}{CUT}")))
+    return F.split(marked, CUT, -1)
+
+
+def gaps(cut: Column) -> Column:
+    """The text between the personal data of ``pieces``."""
+    return F.transform(F.filter(cut, lambda _, at: at % 2 == 0), lambda gap: F.replace(gap, F.lit(ESCAPED), F.lit(START)))
+
+
+def entities(cut: Column) -> Column:
+    """Array of structs (found, kind, entity) of all personal data in ``pieces``, in order.
 
     ``entity`` is what two spellings of one thing share: the digits alone for
     numbers, and lower case for all else. Phone numbers keep their country
     code, marked with +, except for the North American 1, which is optional.
     """
-    def described(found: Column, gender: Column) -> Column:
+    def described(piece: Column) -> Column:
+        found, male, female = (F.split_part(piece, F.lit(GROUP), F.lit(part)) for part in (1, 2, 3))
         digits = F.regexp_replace(found, r"\D", "")
+        gender = F.when(male != "", "male").when(female != "", "female")
         script = F.when(found.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-        kind = (F.when(gender != "", F.concat(gender, F.lit(" "), script)).when(found.contains("@"), "mail")
+        kind = (F.when(gender.isNotNull(), F.concat(gender, F.lit(" "), script)).when(found.contains("@"), "mail")
                 .when(found.rlike(f"^(?:{IP})$"), "ip").when(found.rlike(f"^(?:{PHONE})$"), "phone")
                 .when(found.rlike(f"^(?:{CARD})$"), "card").otherwise("token"))
         phone = F.regexp_replace(F.regexp_replace(found, r"\(0\)|[^\d+]", ""), "^00", "+")
         entity = F.when(kind == "phone", F.regexp_replace(phone, r"^\+?1(?=\d{10}$)", "")).when(kind == "card", digits).otherwise(F.lower(found))
         return F.struct(found.alias("found"), kind.alias("kind"), entity.alias("entity"))
 
-    every, male, female = (F.regexp_extract_all(text, F.lit(PATTERN), F.lit(group)) for group in range(3))
-    gender = F.zip_with(male, female, lambda m, f: F.when(m != "", "male").when(f != "", "female").otherwise(""))
-    # Looking behind for forms of address is slow, so texts without one are spared it.
-    plain = F.transform(F.regexp_extract_all(text, F.lit(NUMBERS), F.lit(0)), lambda found: described(found, F.lit("")))
-    return F.when(text.rlike(TITLED), F.zip_with(every, gender, described)).otherwise(plain)
+    return F.transform(F.filter(cut, lambda _, at: at % 2 == 1), described)
 
 
 def is_name(kind: Column) -> Column:
@@ -185,10 +210,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     a man and a woman of the text share counts as that of the one named first.
     """
     texts = docs.select("doc_id", "text")
-    personal = F.coalesce(F.when(F.col("text").rlike(TITLED), F.col("text").rlike(PATTERN)).when(F.col("text").rlike(HINT), F.col("text").rlike(NUMBERS)), F.lit(False))
-    # Only texts with something to replace are moved to their replacements.
-    concerned = texts.filter(personal).withColumn("digest", F.sha2("text", 256))
-    found = (concerned.select("digest", entities(F.col("text")).alias("all"))
+    # Only texts with something to replace are cut, stored and moved to their replacements.
+    concerned = materialize(texts.filter(personal(F.col("text"))).select("doc_id", F.sha2("text", 256).alias("digest"), pieces(F.col("text")).alias("pieces")), "pieces")
+    found = (concerned.select("digest", entities(F.col("pieces")).alias("all"))
              .groupBy("digest").agg(F.first("all").alias("all"))
              .select("digest", F.posexplode("all").alias("at", "e")).select("digest", "at", "e.*"))
     found = materialize(found, "found")
@@ -206,14 +230,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     def without_names(gap: Column) -> Column:
         return F.array_join(F.transform(F.split(gap, WORD_EDGE), lambda w: F.coalesce(cased_name(w, bare_name(w)), w)), "")
 
-    gaps = F.when(F.col("text").rlike(TITLED), F.split("text", PATTERN, -1)).otherwise(F.split("text", NUMBERS, -1))
+    others = gaps(F.col("pieces"))
     named = F.col("names").isNotNull()
-    kept = F.when(named, F.transform(gaps, without_names)).otherwise(gaps)
-    n_bare = F.when(named, F.size(F.filter(F.flatten(F.transform(gaps, lambda gap: F.split(gap, WORD_EDGE))), lambda w: bare_name(w).isNotNull())))
+    kept = F.when(named, F.transform(others, without_names)).otherwise(others)
+    n_bare = F.when(named, F.size(F.filter(F.flatten(F.transform(others, lambda gap: F.split(gap, WORD_EDGE))), lambda w: bare_name(w).isNotNull())))
     rebuilt = F.array_join(F.zip_with(kept, F.col("new"), lambda gap, n: F.concat(gap, F.coalesce(n, F.lit("")))), "")
     replaced = (concerned.join(replacements, "digest")
                 .select("doc_id", rebuilt.alias("text"), (F.size("new") + F.coalesce(n_bare, F.lit(0))).alias("n_replaced")))
-    return texts.filter(~personal).withColumn("n_replaced", F.lit(0)).union(replaced)
+    return texts.filter(~personal(F.col("text"))).withColumn("n_replaced", F.lit(0)).union(replaced)
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "replace this key") -> DataFrame:
