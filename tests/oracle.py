@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("vehicle_listings", "scoring_requests", "request_sales", "listing_csv_lines")
+TABLES = ("vehicle_listings", "scoring_requests", "request_sales", "listing_csv_lines", "events")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
