@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from lotline.models.features import FeatureSpec
-from lotline.models.growing import Fit, fit_trees
+from lotline.models.growing import Fit, fit_trees, pack_rows
 from lotline.models.trees import Slots, draws, grow
 from lotline.models.tuning import boosting_errors, forest_errors
 from lotline.plans.gold import gold_of
@@ -64,6 +64,12 @@ def test_shared_growing_gives_the_same_trees(train, fits):
     assert [len(t.mean) for t in alone.trees] == [len(t.mean) for t in together.trees]
 
 
+def test_every_core_has_a_shard_of_a_table_with_several(spark, train):
+    rows = train.count()
+    assert pack_rows(train, FeatureSpec(), rows).count() == 1
+    assert pack_rows(train, FeatureSpec(), rows - 1).count() == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("errors, grid", [
     (forest_errors, {"num_trees": [2, 4], "max_depth": [2, 4], "min_leaf": [1, 5]}),
     (boosting_errors, {"num_trees": [1, 2], "max_depth": [2, 3], "learning_rate": [0.2]})])
