@@ -19,13 +19,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     on the map side; a key held by a huge share of rows is reduced per
     partition before the shuffle, and never gathered into one group.
     ``extra_aggs`` are further aggregate columns computed per key.
+    The struct leaves out the keys: they are the same in all rows of a group.
     """
-    payload = [c for c in df.columns if c not in order_by]
-    fields = list(order_by) + payload
+    # Spark finds a column whatever the case of its name.
+    order = [c if c in df.columns else next(d for d in df.columns if d.lower() == c.lower()) for c in order_by]
+    fields = [c for c in dict.fromkeys([*order, *df.columns]) if c not in keys]
     # Positional field names: column names may differ only in case.
     field_of = {c: f"f{i}" for i, c in enumerate(fields)}
     ordered = [F.col(c).alias(field_of[c]) for c in fields]
-    agg = df.groupBy(*keys).agg(F.min(F.struct(*ordered)).alias(_ROW), *extra_aggs)
+    agg = df.groupBy(*keys).agg(F.min(F.struct(*ordered or [F.lit(0)])).alias(_ROW), *extra_aggs)
     extras = [c for c in agg.columns if c not in keys and c != _ROW]
     cols = [F.col(c) if c in keys else F.col(_ROW).getField(field_of[c]).alias(c) for c in df.columns]
     return agg.select(*cols, *extras)

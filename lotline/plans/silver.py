@@ -188,15 +188,26 @@ def processing_time() -> _dt.datetime:
 
 
 
+#: What silver is made of besides the identity and the row order.
+_CARRIED = {"record_id", "ingestion_timestamp", "source_file", "listing_id", "listed_at", "drivetrain", "exterior_colour", "interior_colour",
+            "passengers", "doors", "raw_fuel_type", "city_imputed", "highway_imputed"}
+
+
 def dedup_groups(listings: DataFrame, as_of_year: int = spec.AS_OF_YEAR, stats: tuple | None = None) -> DataFrame:
     """Deduplicated, range-filtered rows, each with ``__rows``: the input rows it stands for.
 
     ``stats`` are statistics already fitted on these listings (see ``silver_statistics``).
+    All kept rows pass through a shuffle, so they carry only what silver needs;
+    values that follow from a row alone are worked out for the survivors.
     """
     parsed = parse_fields(listings)
     imputed = impute_all(parsed) if stats is None else apply_silver_statistics(parsed, *stats, fitted_on_input=True)
     kept = filter_ranges(imputed, spec.range_rules(as_of_year))
-    return deduplicate(kept, [F.count(F.lit(1)).alias("__rows")])
+    wanted = _CARRIED | {c.lower() for c in spec.DEDUP_KEYS}
+    ordered = wanted | {c.lower() for c in row_order(kept)}
+    groups = deduplicate(kept.select(*[c for c in kept.columns if c.lower() in ordered]), [F.count(F.lit(1)).alias("__rows")])
+    groups = groups.select(*[c for c in groups.columns if c.lower() in wanted], "__rows")
+    return impute_seats_and_doors(groups.withColumn("fuel_type", standardize_fuel_type("raw_Fuel_Type")))
 
 
 def counts_from_groups(listings: DataFrame, groups: DataFrame) -> DataFrame:

@@ -157,3 +157,11 @@ def test_batch_ids_stay_unique_after_years_and_over_many_partitions(spark, sf_sm
     both = late.union(next_one)
     assert both.distinct().count() == 10_000
     assert both.filter("record_id < 0").isEmpty()
+
+
+def test_dedup_carries_each_value_once(spark, odd_dir):
+    """Rows shuffled for the dedup hold neither their keys twice nor what follows from other columns."""
+    groups = silver.dedup_groups(read_listings(spark, odd_dir))
+    carried = [line for line in groups._jdf.queryExecution().optimizedPlan().toString().splitlines() if "min(struct(" in line][-1]
+    fields = carried[carried.index("min(struct("):].count(", f") + 1
+    assert fields <= 20 and not {"km", "city", "highway", "raw_City", "raw_Engine"} & set(groups.columns)
