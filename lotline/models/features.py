@@ -63,9 +63,13 @@ class FeatureEncoding:
             at = F.array(*known, *[F.lit(self.n_values + k) for k in range(len(self.spec.numeric))])
             encoded = F.struct(at.alias("at"), F.concat(F.array_repeat(F.lit(1.0), len(slots)), numbers).alias("value"))
         else:
-            taken = F.array(*slots).cast("array<long>")
-            places = F.sequence(F.lit(0), F.lit(self.n_values - 1)) if self.n_values else F.array().cast("array<int>")
-            hot = F.transform(places, lambda k: F.when(F.coalesce(F.array_contains(taken, k.cast("long")), F.lit(False)), 1.0).otherwise(0.0))
+            # Slots rise from one category to the next, so the zeros between them are laid in runs.
+            runs, last = [], F.lit(-1)
+            for slot in map(F.col, slots):
+                run = F.concat(F.array_repeat(F.lit(0.0), (slot - last - 1).cast("int")), F.array(F.lit(1.0)))
+                runs.append(F.when(slot.isNotNull(), run).otherwise(F.array().cast("array<double>")))
+                last = F.coalesce(slot, last)
+            hot = F.concat(*runs, F.array_repeat(F.lit(0.0), (F.lit(self.n_values - 1) - last).cast("int")))
             encoded = F.concat(hot, numbers)
         return joined.select(*[df[c] for c in df.columns if c != out], encoded.alias(out))
 

@@ -26,6 +26,17 @@ def test_one_hot_and_scaling(spark):
     assert dropped == [[0.0, 0.0], [0.0, 0.0], [1.0, 0.0]]
 
 
+def test_vectors_of_several_categories_are_laid_in_runs(spark):
+    """Known, unknown and missing values of two categories; no step tests every slot of every row."""
+    features = FeatureSpec(categorical=("c", "d"), numeric=("x",), target="y")
+    columns = "c string, d string, x double, y double"
+    encoding = fit_encoding(spark.createDataFrame([("a", "p", 1.0, 0.0), ("b", "q", 1.0, 0.0)], columns), features)
+    rows = [("a", "q"), ("b", None), (None, "p"), ("z", "z")]
+    found = encoding.transform(spark.createDataFrame([(*row, 1.0, 0.0) for row in rows], columns))
+    assert [r.features[:4] for r in found.collect()] == [[1, 0, 0, 1], [0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 0]]
+    assert "array_contains" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_constant_numeric_scales_to_zero(spark):
     train = spark.createDataFrame([("a", 5.0, 1.0), ("a", 5.0, 2.0)], "c string, x double, y double")
     enc = fit_encoding(train, SMALL)
