@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.plans import gold_sql, silver, silver_sql
+from lotline.plans import gold_sql, silver, silver_sql, spec
 from lotline.plans.bronze import BRONZE_PROFILE_TABLE, build_bronze
 from lotline.plans.gold import GOLD_TABLE, build_gold
 from lotline.plans.refresh import layer_summary
@@ -159,9 +159,11 @@ def test_batch_ids_stay_unique_after_years_and_over_many_partitions(spark, sf_sm
     assert both.filter("record_id < 0").isEmpty()
 
 
-def test_dedup_carries_each_value_once(spark, odd_dir):
+def test_dedup_carries_each_value_once(spark):
     """Rows shuffled for the dedup hold neither their keys twice nor what follows from other columns."""
-    groups = silver.dedup_groups(read_listings(spark, odd_dir))
+    types = {"listing_id": "bigint", "listed_at": "timestamp", "Year": "int", "Price": "double"}
+    listings = spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'string')}" for c in spec.LISTING_COLUMNS))
+    groups = silver.dedup_groups(listings)
     carried = [line for line in groups._jdf.queryExecution().optimizedPlan().toString().splitlines() if "min(struct(" in line][-1]
     fields = carried[carried.index("min(struct("):].count(", f") + 1
     assert fields <= 20 and not {"km", "city", "highway", "raw_City", "raw_Engine"} & set(groups.columns)

@@ -64,10 +64,11 @@ def test_shared_growing_gives_the_same_trees(train, fits):
     assert [len(t.mean) for t in alone.trees] == [len(t.mean) for t in together.trees]
 
 
-def test_every_core_has_a_shard_of_a_table_with_several(spark, train):
-    rows = train.count()
-    assert pack_rows(train, FeatureSpec(), rows).count() == 1
-    assert pack_rows(train, FeatureSpec(), rows - 1).count() == spark.sparkContext.defaultParallelism
+def test_every_core_has_a_shard_of_a_table_with_several(spark):
+    rows = spark.range(1000).selectExpr("string(id % 7) AS c", "double(id) AS x", "double(id) AS y", "0 AS fold")
+    features = FeatureSpec(categorical=("c",), numeric=("x",), target="y")
+    assert pack_rows(rows, features, 1000).count() == 1
+    assert pack_rows(rows, features, 999).count() == spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize("errors, grid", [
