@@ -127,3 +127,19 @@ def test_a_delivery_adds_a_part_and_leaves_the_rest(spark, sf_small, tmp_path):
     ads.merge(one)
     ads.compact()
     assert is_current() and ads.parts() == []
+
+
+def test_the_base_is_rewritten_only_when_it_doubles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "PARTS_AT_LEAST", 2)
+    texts = [c for c in feeds.spec.LISTING_COLUMNS if c not in ("listing_id", "source_file", "listed_at", "Year", "Passengers", "Price")]
+    # Twelve feed files of three ads; each file brings one ad of the file before it again.
+    rows = spark.range(36).select(
+        (F.col("id") - (F.col("id") % 3 == 0).cast("int")).alias("listing_id"), F.format_string("feed-%02d.csv", F.floor(F.col("id") / 3)).alias("source_file"),
+        F.timestamp_seconds("id").alias("listed_at"), F.lit(2020).alias("Year"), F.lit(5.0).alias("Passengers"), F.col("id").cast("double").alias("Price"),
+        *[F.lit(c).alias(c) for c in texts]).select(*feeds.spec.LISTING_COLUMNS)
+    rows.write.parquet(str(tmp_path / "data" / "vehicle_listings.parquet"))
+    store = LayerStore(spark, str(tmp_path / "store"))
+    merged, expected = feeds.merge_daily_feeds(spark, str(tmp_path / "data"), store), feeds.merge_delivery(None, rows)
+    assert merged.count() == expected.count() == 25 and merged.exceptAll(expected).isEmpty()
+    # The empty table, then bases of 2, 4 and 8 files; the last 4 files are parts.
+    assert len(store.folders(feeds.CURRENT_ADS_TABLE)) == 4 and len(store.parts(feeds.CURRENT_ADS_TABLE)) == 4
