@@ -113,19 +113,28 @@ def silver_statistics(fit: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     return by_year, by_model, {c: overall.select(c).scalar() for c in overall.columns}
 
 
+def with_vehicle(df: DataFrame) -> DataFrame:
+    """Add ``vehicle``: make, model and year as one value, in which NULL equals NULL.
+
+    Spark can join on it and then group by it and more without shuffling again.
+    """
+    return df.withColumn("vehicle", F.struct(*[F.col(c).alias(c) for c in spec.ODOMETER_KEYS]))
+
+
 def apply_silver_statistics(parsed: DataFrame, by_year: DataFrame, by_model: DataFrame, g: dict,
                             fitted_on_input: bool = False) -> DataFrame:
     """Fill km, engine, transmission, city and highway; add seat and door values.
 
     When the statistics were fitted on these very rows, every row's
     (Make, Model, Year) group exists, so the two statistics tables are
-    joined to each other first and the rows need a single join. Other rows
+    joined to each other first and the rows need a single join, on
+    ``vehicle``, which stays in the result. Other rows
     (scoring requests) get two joins with the stored tables, since their year
     may be unseen; these write nothing, so a stream can call them for ever.
     """
     if fitted_on_input:
-        stats = join_on_keys(by_year, by_model, spec.MAKE_MODEL_KEYS)
-        out = attach_small(parsed, stats, spec.ODOMETER_KEYS, "silver_group_statistics")
+        stats = with_vehicle(join_on_keys(by_year, by_model, spec.MAKE_MODEL_KEYS)).drop(*spec.ODOMETER_KEYS)
+        out = attach_small(with_vehicle(parsed), stats, ["vehicle"], "silver_group_statistics", null_safe=False)
     else:
         out = join_on_keys(parsed, by_year, spec.ODOMETER_KEYS)
         out = join_on_keys(out, by_model, spec.MAKE_MODEL_KEYS)
@@ -188,6 +197,9 @@ def processing_time() -> _dt.datetime:
 
 
 
+#: The vehicle identity with make, model and year as one value. Numbers come first, since they tell most rows apart when sorting.
+_IDENTITY = ["price", "km_imputed", "vehicle", "Body_Type", "engine_imputed", "transmission_imputed"]
+
 #: What silver is made of besides the identity and the row order.
 _CARRIED = {"record_id", "ingestion_timestamp", "source_file", "listing_id", "listed_at", "drivetrain", "exterior_colour", "interior_colour",
             "passengers", "doors", "raw_fuel_type", "city_imputed", "highway_imputed"}
@@ -198,15 +210,19 @@ def dedup_groups(listings: DataFrame, as_of_year: int = spec.AS_OF_YEAR, stats:
 
     ``stats`` are statistics already fitted on these listings (see ``silver_statistics``).
     All kept rows pass through a shuffle, so they carry only what silver needs;
-    values that follow from a row alone are worked out for the survivors.
+    values that follow from a row alone are worked out for the survivors. If
+    the statistics are too large to broadcast, the rows were already dealt by
+    ``vehicle`` to join them and are not shuffled a second time.
     """
     parsed = parse_fields(listings)
-    imputed = impute_all(parsed) if stats is None else apply_silver_statistics(parsed, *stats, fitted_on_input=True)
-    kept = filter_ranges(imputed, spec.range_rules(as_of_year))
-    wanted = _CARRIED | {c.lower() for c in spec.DEDUP_KEYS}
-    ordered = wanted | {c.lower() for c in row_order(kept)}
-    groups = deduplicate(kept.select(*[c for c in kept.columns if c.lower() in ordered]), [F.count(F.lit(1)).alias("__rows")])
-    groups = groups.select(*[c for c in groups.columns if c.lower() in wanted], "__rows")
+    stats = silver_statistics(parsed) if stats is None else stats
+    kept = filter_ranges(apply_silver_statistics(parsed, *stats, fitted_on_input=True), spec.range_rules(as_of_year))
+    order = [c for c in row_order(kept) if c not in spec.ODOMETER_KEYS]
+    wanted = _CARRIED | {c.lower() for c in _IDENTITY}
+    ordered = wanted | {c.lower() for c in order}
+    groups = first_per_key(kept.select(*[c for c in kept.columns if c.lower() in ordered]), _IDENTITY, order, [F.count(F.lit(1)).alias("__rows")])
+    groups = groups.select("vehicle.Make", "vehicle.Model", F.col("vehicle.Year").alias("year"),
+                           *[c for c in groups.columns if c.lower() in wanted - {"vehicle"}], "__rows")
     return impute_seats_and_doors(groups.withColumn("fuel_type", standardize_fuel_type("raw_Fuel_Type")))
 
 

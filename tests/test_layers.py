@@ -14,7 +14,7 @@ from lotline.plans.refresh import layer_summary
 from lotline.plans.layers import silver_table
 from lotline.plans.silver import SILVER_AUDIT_TABLE, impute_engine_transmission_values, parse_fields
 from lotline.sources.listings import read_listings
-from lotline.sources.tables import LayerStore
+from lotline.sources.tables import LayerStore, materialize
 from lotline.streaming.jobs import make_price_stats, start_bronze_stream, start_make_price_stats
 from lotline.streaming.sinks import batch_row_ids, read_batches, read_latest_rows
 
@@ -167,3 +167,26 @@ def test_dedup_carries_each_value_once(spark):
     carried = [line for line in groups._jdf.queryExecution().optimizedPlan().toString().splitlines() if "min(struct(" in line][-1]
     fields = carried[carried.index("min(struct("):].count(", f") + 1
     assert fields <= 20 and not {"km", "city", "highway", "raw_City", "raw_Engine"} & set(groups.columns)
+
+
+def test_rows_are_shuffled_once_when_statistics_are_too_large_to_broadcast(spark):
+    values = {"source_file": "a.csv", "Make": "M", "Model": "X", "Kilometres": "10 km", "Body_Type": "SUV", "Engine": "2.0L", "Transmission": "Manual",
+              "Drivetrain": "FWD", "Exterior_Colour": "Red", "Interior_Colour": "Black", "Doors": "4 Door", "Fuel_Type": "Gas", "City": "9.0L", "Highway": "7.0L"}
+    ids = spark.range(60).withColumnRenamed("id", "listing_id")
+    listings = ids.select("listing_id", F.timestamp_seconds("listing_id").alias("listed_at"), F.lit(2020).alias("Year"), F.lit(5.0).alias("Passengers"),
+                          (5000.0 + F.col("listing_id") % 10).alias("Price"), *[F.lit(v).alias(c) for c, v in values.items()])
+    # Every second model and every third odometer is missing.
+    listings = listings.withColumns({"Model": F.when(F.col("listing_id") % 2 == 0, F.col("Model")),
+                                     "Kilometres": F.when(F.col("listing_id") % 3 > 0, F.col("Kilometres"))})
+    listings = materialize(listings, "listings")
+    stats = silver.silver_statistics(silver.parse_fields(listings))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        groups = silver.dedup_groups(listings, stats=stats)
+        plan = groups._jdf.queryExecution().executedPlan().toString().split("Subqueries")[0]
+        found = {(r["Model"], r["price"], r["listing_id"], r["__rows"]) for r in groups.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+    assert found == {("X" if i % 2 == 0 else None, 5000.0 + i, i, 6) for i in range(10)}
