@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from lotline.models import trees
 from lotline.models.features import FeatureSpec
 from lotline.models.growing import Fit, fit_trees, pack_rows
 from lotline.models.trees import Slots, draws, grow
@@ -44,6 +45,24 @@ def test_tree_makes_the_best_splits(depth, min_leaf):
     assert np.allclose(tree.mean[tree.walk(rows, [depth])[0]], plain_tree(rows, label, depth, min_leaf, 1, edges))
 
 
+def test_rows_follow_a_tree_by_table_as_by_comparison(monkeypatch):
+    rng, chosen = np.random.default_rng(5), np.arange(0, 400, 3)
+    rows = np.column_stack([rng.integers(0, 4, 400), rng.integers(4, 12, 400)]).astype(np.uint16)
+    data = Slots.of(rows.astype(float), 1, [list(range(4, 11))])
+    tree = grow(data, rng.integers(0, 100, 400).astype(float), np.ones(400), 5, 1)
+    tree.low = np.maximum(tree.low, 0)      # numbers of slots have no infinite limits
+    slots = np.ascontiguousarray(rows.T)
+    for largest in (trees.LARGEST_TABLE, 0):
+        monkeypatch.setattr(trees, "LARGEST_TABLE", largest)
+        for depth in range(6):
+            assert (tree.follow(slots, 12, chosen, depth) == tree.walk(rows.astype(float), [depth])[0][chosen]).all()
+
+
+def test_a_part_without_rows_in_open_nodes_has_no_cells():
+    data, none = Slots.of(np.ones((3, 2)), 1, [[0.5]]), np.zeros(0, int)
+    assert [len(found) for found in data.cells(none, none, np.zeros(0), np.zeros(0))] == [0, 0, 0, 0]
+
+
 def test_draws_follow_a_sample_with_replacement():
     found = draws(np.arange(200_000, dtype=np.int64) * 7919, 3, 42)
     assert abs(found.mean() - 1) < 0.01
