@@ -101,8 +101,9 @@ def impute_group_first(df: DataFrame, columns: Mapping[str, str], keys: Sequence
         aggs = first_present_aggs(list(columns), order_by, prefix)
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
-    stats = fit.groupBy(*keys).agg(*aggs)
-    out = attach_small(df, stats, keys, "group_first_values")
+    # Spark sorts whole rows by group to find first rows, unless a median is taken too: then it keeps groups in memory.
+    stats = fit.groupBy(*keys).agg(*aggs, F.median(F.lit(0)).alias("__in_memory"))
+    out = attach_small(df, stats, keys, "group_first_values").drop("__in_memory")
     exprs = {target: present_or(F.col(c), F.col(prefix + c), missing_if_empty)
              for c, target in columns.items()}
     return out.withColumns(exprs).drop(*[prefix + c for c in columns])

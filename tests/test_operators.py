@@ -5,14 +5,17 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from lotline.operators import imputation
 from lotline.operators.dedup import first_per_key
 from lotline.operators.diagnostics import hexbin_counts, prediction_errors, regression_metrics
 from lotline.operators.filtering import RangeRule, filter_ranges, range_rejects
 from lotline.operators.imputation import impute_group_first, impute_group_median
+from lotline.operators.joins import attach_small
 from lotline.operators.profiling import null_profile
 from lotline.operators.sampling import hash_fold
 from lotline.operators.statistics import box_stats, equal_width_histograms, pearson_pairs
 from lotline.plans.gold import assign_split
+from lotline.sources import tables
 
 
 def test_group_median_with_global_fallback(spark):
@@ -155,3 +158,25 @@ def test_casts_and_split_helpers(spark):
     assert require_target(df, "y").count() == 1
     both = union_splits(df, df)
     assert both.count() == 4 and sorted(r.split for r in both.collect()) == ["test", "test", "train", "train"]
+
+
+def test_first_values_of_groups_are_found_without_sorting_rows(spark, monkeypatch):
+    rows, plans = spark.range(1000).selectExpr("id % 300 AS k", "id AS at", "CASE WHEN id >= 300 THEN string(id) END AS v"), []
+
+    def attach(df, stats, keys, name):
+        plans.append(stats._jdf.queryExecution().executedPlan().toString())
+        return attach_small(df, stats, keys, name)
+
+    monkeypatch.setattr(imputation, "attach_small", attach)
+    filled = imputation.impute_group_first(rows, {"v": "filled"}, ["k"], ["at"])
+    assert filled.columns == ["k", "at", "v", "filled"]
+    assert all(r["filled"] == str(r["at"] if r["at"] >= 300 else r["at"] + 300) for r in filled.collect())
+    assert "ObjectHashAggregate" in plans[0] and "SortAggregate" not in plans[0]
+
+
+def test_groups_stay_in_memory_while_their_statistics_are_stored(spark, monkeypatch):
+    setting, seen = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(tables, "materialize", lambda df, name: seen.append(int(df.sparkSession.conf.get(setting))))
+    tables.materialize_groups(spark.range(1), "groups")
+    assert seen == [tables.GROUPS_IN_MEMORY] and spark.conf.get(setting) == before
