@@ -40,4 +40,4 @@ def attach_small(left: DataFrame, stats: DataFrame, keys: Sequence[str], name: s
     broadcasts them below its threshold, and the large side is not shuffled;
     above it the join shuffles both and splits skewed key partitions.
     """
-    return join_on_keys(left, materialize_groups(stats, name), keys, how, null_safe)
+    return join_on_keys(left, materialize_groups(stats, keys, name), keys, how, null_safe)

@@ -35,7 +35,7 @@ from lotline.operators.joins import attach_small, join_on_keys
 from lotline.operators.profiling import stage_audit
 from lotline.plans import spec
 from lotline.sources.listings import read_listings
-from lotline.sources.tables import LayerStore, default_store, materialize
+from lotline.sources.tables import LayerStore, default_store, materialize, materialize_groups
 
 SILVER_TABLE = "silver_vehicles"
 QUARANTINE_TABLE = "range_filter_rejects"
@@ -106,9 +106,10 @@ def silver_statistics(fit: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     row per group, and the global medians as scalar subqueries. Each
     aggregation reads only the columns it needs.
     """
-    by_year = materialize(fit.groupBy(*spec.ODOMETER_KEYS).agg(*median_aggs(["km"])), "odometer_statistics")
-    by_model = materialize(fit.groupBy(*spec.MAKE_MODEL_KEYS).agg(
-        *first_present_aggs(["engine", "transmission"], row_order(fit)), *median_aggs(["city", "highway"])), "model_statistics")
+    by_year = materialize_groups(fit.groupBy(*spec.ODOMETER_KEYS).agg(*median_aggs(["km"])), spec.ODOMETER_KEYS, "odometer_statistics")
+    by_model = materialize_groups(fit.groupBy(*spec.MAKE_MODEL_KEYS).agg(
+        *first_present_aggs(["engine", "transmission"], row_order(fit)), *median_aggs(["city", "highway"])),
+        spec.MAKE_MODEL_KEYS, "model_statistics")
     overall = materialize(fit.agg(*[F.median(c).alias(c) for c in ("km", "city", "highway")]), "global_medians")
     return by_year, by_model, {c: overall.select(c).scalar() for c in overall.columns}
 

@@ -13,6 +13,7 @@ from lotline.plans.gold import GOLD_TABLE, build_gold
 from lotline.plans.refresh import layer_summary
 from lotline.plans.layers import silver_table
 from lotline.plans.silver import SILVER_AUDIT_TABLE, impute_engine_transmission_values, parse_fields
+from lotline.sources import tables
 from lotline.sources.listings import read_listings
 from lotline.sources.tables import LayerStore, materialize
 from lotline.streaming.jobs import make_price_stats, start_bronze_stream, start_make_price_stats
@@ -190,3 +191,15 @@ def test_rows_are_shuffled_once_when_statistics_are_too_large_to_broadcast(spark
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
     assert found == {("X" if i % 2 == 0 else None, 5000.0 + i, i, 6) for i in range(10)}
+
+
+def test_silver_statistics_keep_groups_in_memory(spark, sf_small, monkeypatch):
+    setting, seen = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", {}
+
+    def note(df, name):
+        seen[name] = int(spark.conf.get(setting))
+        return df
+
+    monkeypatch.setattr(tables, "materialize", note)
+    silver.silver_statistics(silver.parse_fields(read_listings(spark, sf_small)))
+    assert seen == dict.fromkeys(["odometer_statistics", "model_statistics"], tables.GROUPS_IN_MEMORY)

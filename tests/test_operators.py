@@ -178,5 +178,5 @@ def test_groups_stay_in_memory_while_their_statistics_are_stored(spark, monkeypa
     setting, seen = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", []
     before = spark.conf.get(setting)
     monkeypatch.setattr(tables, "materialize", lambda df, name: seen.append(int(df.sparkSession.conf.get(setting))))
-    tables.materialize_groups(spark.range(1), "groups")
+    tables.materialize_groups(spark.range(1), ["id"], "groups")
     assert seen == [tables.GROUPS_IN_MEMORY] and spark.conf.get(setting) == before
